@@ -103,7 +103,7 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """bronze orders stored partitioned by order_date (NULL dates in their own partition)."""
     lake = fresh_lake(spark)
     orders = read(spark, tables_dir, "bronze_orders")
-    lake.create_as_select(orders, "bronze", "orders_by_date", partition_by=["order_date"])
+    lake.create_as_select(orders, "bronze", "orders_by_date", partition_by=["order_date"], cluster_by=["order_id"])
     return lake.read("bronze", "orders_by_date").select(*orders.columns)
 
 
@@ -199,3 +199,107 @@ def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     compacted.write.parquet(new_location)
     lake.set_location("bronze", "order_items", new_location)
     return lake.read("bronze", "order_items")
+
+
+# ---- reference statements (DuckDB) ---------------------------------------------------
+
+_RUN_TS_SQL = "TIMESTAMPTZ '2025-07-01 02:00:00+00'"
+_BRONZE_KEYS = (("customers", "customer_id"), ("products", "product_id"), ("orders", "order_id"),
+                ("order_items", "order_item_id"))
+
+
+def _values(rows: list[tuple], columns: str) -> str:
+    body = ", ".join("(" + ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in r) + ")" for r in rows)
+    return f"SELECT * FROM (VALUES {body}) AS t({columns})"
+
+
+def _count_union(named: list[tuple[str, str, str]], with_layer: bool) -> str:
+    parts = []
+    for layer, name, sql in named:
+        lead = f"'{layer}' AS layer, " if with_layer else ""
+        parts.append(f"SELECT {lead}'{name}' AS table_name, COUNT(*) AS row_count FROM ({sql})")
+    return " UNION ALL ".join(parts)
+
+
+def _silver_statements() -> list[tuple[str, str]]:
+    from strata.plans import silver as s
+
+    return [("silver_customers", s.SILVER_CUSTOMERS_SQL), ("silver_orders", s.SILVER_ORDERS_SQL),
+            ("silver_products", s.SILVER_PRODUCTS_SQL), ("silver_order_items", s.SILVER_ORDER_ITEMS_SQL)]
+
+
+def _gold_statements() -> list[tuple[str, str]]:
+    return [("gold_customer_ltv", gold.GOLD_CUSTOMER_LTV_SQL), ("gold_product_sales", gold.GOLD_PRODUCT_SALES_SQL),
+            ("gold_daily_sales_summary", gold.GOLD_DAILY_SALES_SUMMARY_SQL)]
+
+
+def _loaded_bronze_sql(name: str) -> str:
+    """bronze_<name> after one load at the run time: old rows plus changed source rows."""
+    return (f"SELECT * FROM bronze_{name} UNION ALL SELECT *, {_RUN_TS_SQL} AS ingestion_timestamp "
+            f"FROM src_{name} WHERE updated_at > (SELECT max(ingestion_timestamp) AT TIME ZONE 'UTC' "
+            f"FROM bronze_{name})")
+
+
+def _refresh_sql(current_only: bool) -> str:
+    outer = ", ".join(f"n_{name} AS ({_loaded_bronze_sql(name)})" for name, _ in _BRONZE_KEYS)
+    if current_only:
+        reduced = ", ".join(
+            f"bronze_{name} AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY updated_at DESC NULLS LAST, ingestion_timestamp DESC) AS rn FROM n_{name}) WHERE rn = 1)"
+            for name, key in _BRONZE_KEYS)
+    else:
+        reduced = ", ".join(f"bronze_{name} AS (SELECT * FROM n_{name})" for name, _ in _BRONZE_KEYS)
+    bronze_counts = _count_union([("bronze", name, f"SELECT * FROM n_{name}") for name, _ in _BRONZE_KEYS], True)
+    model_counts = _count_union([("silver", n, q) for n, q in _silver_statements()]
+                                + [("gold", n, q) for n, q in _gold_statements()], True)
+    return f"WITH {outer} {bronze_counts} UNION ALL SELECT * FROM (WITH {reduced} {model_counts})"
+
+
+CREATE_SCHEMA_IF_MISSING_SQL = _values([("bronze",), ("silver",), ("gold",)], "namespace")
+CREATE_TABLE_IF_MISSING_SQL = f"SELECT *, {_RUN_TS_SQL} AS ingestion_timestamp FROM src_customers WHERE false"
+APPEND_TABLE_SQL = (f"SELECT * FROM bronze_customers UNION ALL SELECT *, {_RUN_TS_SQL} AS ingestion_timestamp "
+                    f"FROM src_customers WHERE updated_at > TIMESTAMP '2025-06-29 00:00:00'")
+CREATE_TABLE_AS_SELECT_SQL = gold.GOLD_DAILY_SALES_SUMMARY_SQL
+DEMO_TABLE_SETUP_SQL = _values([("silver.test", 10), ("gold.test_table", 0), ("silver.products", 0)],
+                               "table_name, row_count")
+WRITE_PARTITIONED_SQL = "SELECT * FROM bronze_orders"
+TABLE_SCAN_SQL = "SELECT * FROM bronze_products"
+SILVER_BUILD_SQL = _count_union([("silver", n, q) for n, q in _silver_statements()], False)
+GOLD_BUILD_SQL = _count_union([("gold", n, q) for n, q in _gold_statements()], False)
+MEDALLION_REFRESH_SQL = _refresh_sql(current_only=False)
+MEDALLION_REFRESH_CURRENT_SQL = _refresh_sql(current_only=True)
+SHOW_CATALOGS_SQL = _values([("spark_catalog",)], "catalog")
+SHOW_SCHEMAS_SQL = _values([("default",), ("bronze",), ("silver",), ("gold",)], "namespace")
+SHOW_TABLES_SQL = _values([("gold", n) for n, _ in _gold_statements()], "namespace, table_name")
+CATALOG_BROWSE_SQL = _values([("bronze", n) for n, _ in _BRONZE_KEYS] + [("silver", n) for n, _ in
+                                                                        _silver_statements()]
+                             + [("gold", n) for n, _ in _gold_statements()], "namespace, table_name")
+BRONZE_COMPACTION_SQL = """
+SELECT order_item_id, order_id, product_id, quantity, created_at, updated_at,
+       MIN(ingestion_timestamp) AS ingestion_timestamp
+FROM bronze_order_items GROUP BY order_item_id, order_id, product_id, quantity, created_at, updated_at
+"""
+SILVER_REJECTS_SQL = """
+SELECT 'customers' AS table_name, customer_id AS row_id, ingestion_timestamp,
+       CASE WHEN email IS NULL THEN 'email_null' ELSE 'email_too_short' END AS reason
+FROM bronze_customers WHERE email IS NULL OR length(email) <= 5
+UNION ALL
+SELECT 'orders', order_id, ingestion_timestamp,
+       CASE WHEN coalesce(amount <= 0, true) THEN 'amount_not_positive' ELSE 'customer_unmatched' END
+FROM bronze_orders o
+WHERE coalesce(amount <= 0, true) OR customer_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM bronze_customers c WHERE c.customer_id = o.customer_id)
+UNION ALL
+SELECT 'products', product_id, ingestion_timestamp, 'price_not_positive'
+FROM bronze_products WHERE coalesce(price <= 0, true)
+UNION ALL
+SELECT 'order_items', order_item_id, ingestion_timestamp,
+       CASE WHEN coalesce(quantity <= 0, true) THEN 'quantity_not_positive'
+            WHEN order_id IS NULL OR NOT EXISTS (SELECT 1 FROM bronze_orders o WHERE o.order_id = i.order_id)
+              THEN 'order_unmatched'
+            ELSE 'product_unmatched' END
+FROM bronze_order_items i
+WHERE coalesce(quantity <= 0, true)
+   OR order_id IS NULL OR NOT EXISTS (SELECT 1 FROM bronze_orders o WHERE o.order_id = i.order_id)
+   OR product_id IS NULL OR NOT EXISTS (SELECT 1 FROM bronze_products p WHERE p.product_id = i.product_id)
+"""

@@ -87,3 +87,49 @@ def schema_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     stage_bronze(lake, src, BRONZE_TABLES)
     result = load_schema(src, lake, SOURCE_SCHEMA_NAME, run_ts=RUN_TS, target_name=strip_prefix(SOURCE_PREFIX))
     return result.select("table_name", "loaded", F.col("rows_loaded").cast("bigint"), "watermark")
+
+
+# ---- reference statements (DuckDB) ---------------------------------------------------
+
+_RUN_TS_SQL = "TIMESTAMPTZ '2025-07-01 02:00:00+00'"
+
+
+def _appended_sql(name: str, where: str) -> str:
+    return f"SELECT *, {_RUN_TS_SQL} AS ingestion_timestamp FROM src_{name} s WHERE {where}"
+
+
+def _after_stamp(name: str) -> str:
+    return f"updated_at > (SELECT max(ingestion_timestamp) AT TIME ZONE 'UTC' FROM bronze_{name})"
+
+
+FIRST_FULL_LOAD_SQL = _appended_sql("products", "true")
+INCREMENTAL_LOAD_SQL = _appended_sql("orders", _after_stamp("orders"))
+INCREMENTAL_LOAD_BY_CHANGE_COLUMN_SQL = _appended_sql(
+    "orders", "updated_at > (SELECT max(updated_at) FROM bronze_orders)")
+INCREMENTAL_LOAD_WITH_LOOKBACK_SQL = _appended_sql(
+    "order_items",
+    "updated_at > (SELECT max(updated_at) - INTERVAL 30 DAY FROM bronze_order_items) AND NOT EXISTS "
+    "(SELECT 1 FROM bronze_order_items b WHERE b.order_item_id = s.order_item_id AND b.updated_at = s.updated_at)")
+RESUME_LOAD_AFTER_RESTART_SQL = _appended_sql("customers", _after_stamp("customers"))
+HIGH_WATER_MARK_SQL = " UNION ALL ".join(
+    [f"SELECT '{name}' AS table_name, max(ingestion_timestamp) AS watermark FROM bronze_{name}"
+     for name in BRONZE_TABLES] + ["SELECT 'returns', CAST(NULL AS TIMESTAMPTZ)"])
+EMPTY_BATCH_GUARD_SQL = " UNION ALL ".join(
+    f"SELECT 'src_{name}' AS table_name, CAST(0 AS BIGINT) AS batch_rows, false AS table_created"
+    for name in BRONZE_TABLES)
+SCHEMA_INGEST_SQL = """
+WITH w AS ({watermarks}), n AS ({counts})
+SELECT c.table_name,
+       (c.table_type = 'BASE TABLE' AND c.change_column IS NOT NULL) AS loaded,
+       CASE WHEN c.table_type = 'BASE TABLE' AND c.change_column IS NOT NULL THEN n.rows_loaded END AS rows_loaded,
+       CASE WHEN c.table_type = 'BASE TABLE' AND c.change_column IS NOT NULL THEN w.watermark END AS watermark
+FROM source_catalog c LEFT JOIN w ON c.table_name = w.table_name LEFT JOIN n ON c.table_name = n.table_name
+WHERE c.table_schema = 'shop'
+""".format(
+    watermarks=" UNION ALL ".join(
+        f"SELECT 'src_{name}' AS table_name, max(ingestion_timestamp) AS watermark FROM bronze_{name}"
+        for name in BRONZE_TABLES),
+    counts=" UNION ALL ".join(
+        f"SELECT 'src_{name}' AS table_name, COUNT(*) AS rows_loaded FROM src_{name} WHERE {_after_stamp(name)}"
+        for name in BRONZE_TABLES),
+)

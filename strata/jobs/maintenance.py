@@ -36,3 +36,33 @@ def gold_daily_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_table(src, "src_orders", lake, "orders", run_ts=RUN_TS)
     delta = upsert.daily_sales_delta(lake.read("bronze", "orders"), lake.read("bronze", "customers"), RUN_TS)
     return upsert.refresh_daily_sales(lake, "gold", "gold_daily_sales_summary", delta)
+
+
+# ---- reference statements (DuckDB) ---------------------------------------------------
+
+def _loaded(name: str) -> str:
+    return (f"SELECT * FROM bronze_{name} UNION ALL SELECT *, TIMESTAMPTZ '2025-07-01 02:00:00+00' "
+            f"FROM src_{name} WHERE updated_at > (SELECT max(ingestion_timestamp) AT TIME ZONE 'UTC' "
+            f"FROM bronze_{name})")
+
+
+CURRENT_STATE_UPSERT_SQL = f"""
+WITH batch AS (SELECT *, TIMESTAMPTZ '2025-07-01 02:00:00+00' AS ingestion_timestamp FROM src_customers
+               WHERE updated_at > (SELECT max(ingestion_timestamp) AT TIME ZONE 'UTC' FROM bronze_customers)),
+target AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+           ORDER BY updated_at DESC NULLS LAST, ingestion_timestamp DESC) AS rn FROM bronze_customers) WHERE rn = 1)
+SELECT * FROM batch
+UNION ALL
+SELECT * FROM target t WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.customer_id = t.customer_id)
+"""
+
+
+def _daily_sales_after_load() -> str:
+    from strata.plans.gold import GOLD_DAILY_SALES_SUMMARY_SQL
+
+    return (f"WITH n_customers AS ({_loaded('customers')}), n_orders AS ({_loaded('orders')}) "
+            f"SELECT * FROM (WITH bronze_customers AS (SELECT * FROM n_customers), "
+            f"bronze_orders AS (SELECT * FROM n_orders) SELECT * FROM ({GOLD_DAILY_SALES_SUMMARY_SQL}))")
+
+
+GOLD_DAILY_SALES_UPSERT_SQL = _daily_sales_after_load()

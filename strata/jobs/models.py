@@ -77,3 +77,41 @@ def as_of_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = parse_instant(AS_OF)
     return gold.gold_daily_sales_from_bronze(read_as_of(_bronze(spark, tables_dir, "orders"), ts),
                                              read_as_of(_bronze(spark, tables_dir, "customers"), ts))
+
+
+# ---- reference statements (DuckDB) ---------------------------------------------------
+
+def _latest_sql(table: str, key: str) -> str:
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY updated_at DESC NULLS LAST, ingestion_timestamp DESC) AS rn FROM bronze_{table}) WHERE rn = 1")
+
+
+def _over(replacements: dict[str, str], statement: str) -> str:
+    """Run ``statement`` with bronze tables replaced by the given queries."""
+    outer = ", ".join(f"r_{name} AS ({sql})" for name, sql in replacements.items())
+    inner = ", ".join(f"bronze_{name} AS (SELECT * FROM r_{name})" for name in replacements)
+    return f"WITH {outer} SELECT * FROM (WITH {inner} SELECT * FROM ({statement}))"
+
+
+SILVER_CUSTOMERS_SQL = silver.SILVER_CUSTOMERS_SQL
+SILVER_ORDERS_SQL = silver.SILVER_ORDERS_SQL
+SILVER_PRODUCTS_SQL = silver.SILVER_PRODUCTS_SQL
+SILVER_ORDER_ITEMS_SQL = silver.SILVER_ORDER_ITEMS_SQL
+GOLD_CUSTOMER_LTV_SQL = gold.GOLD_CUSTOMER_LTV_SQL
+GOLD_PRODUCT_SALES_SQL = gold.GOLD_PRODUCT_SALES_SQL
+GOLD_DAILY_SALES_SUMMARY_SQL = gold.GOLD_DAILY_SALES_SUMMARY_SQL
+
+GOLD_CUSTOMER_LTV_CURRENT_SQL = _over(
+    {"customers": _latest_sql("customers", "customer_id"), "orders": _latest_sql("orders", "order_id")},
+    gold.GOLD_CUSTOMER_LTV_SQL)
+GOLD_PRODUCT_SALES_CURRENT_SQL = _over(
+    {"products": _latest_sql("products", "product_id"), "orders": _latest_sql("orders", "order_id"),
+     "order_items": _latest_sql("order_items", "order_item_id")},
+    gold.GOLD_PRODUCT_SALES_SQL)
+GOLD_DAILY_SALES_CURRENT_SQL = _over(
+    {"customers": _latest_sql("customers", "customer_id"), "orders": _latest_sql("orders", "order_id")},
+    gold.GOLD_DAILY_SALES_SUMMARY_SQL)
+AS_OF_DAILY_SALES_SQL = _over(
+    {name: f"SELECT * FROM bronze_{name} WHERE ingestion_timestamp <= TIMESTAMPTZ '2025-03-01 02:05:00+00'"
+     for name in ("customers", "orders")},
+    gold.GOLD_DAILY_SALES_SUMMARY_SQL)

@@ -17,7 +17,7 @@ from strata.operators.approx import approx_distinct_per_group, approx_quantiles
 from strata.operators.versions import latest_version as latest_version_op
 from strata.operators.versions import read_as_of as read_as_of_op
 from strata.plans.ingest import stamp
-from strata.plans.silver import usable_email
+from strata.plans.silver import lower_sql, strip_sql, usable_email
 from strata.sources.discovery import discover_tables
 
 INCREMENTAL_SINCE = "2025-06-01 00:00:00"
@@ -152,3 +152,54 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     """Approximate median, 90th and 99th percentile of positive order amounts."""
     valid = read(spark, tables_dir, "src_orders").where(F.col("amount") > 0)
     return approx_quantiles(valid, "amount", [0.5, 0.9, 0.99], value_name="amount")
+
+
+# ---- reference statements (DuckDB, over the folder's tables as views) ----------------
+
+_RUN_TS_SQL = "TIMESTAMPTZ '2025-07-01 02:00:00+00'"
+
+SOURCE_FULL_SCAN_SQL = "SELECT * FROM src_customers"
+SOURCE_INCREMENTAL_SCAN_SQL = "SELECT * FROM src_orders WHERE updated_at > TIMESTAMP '2025-06-01 00:00:00'"
+SOURCE_TABLE_DISCOVERY_SQL = "SELECT table_name, table_type FROM source_catalog WHERE table_schema = 'shop'"
+INGESTION_STAMP_SQL = f"SELECT *, {_RUN_TS_SQL} AS ingestion_timestamp FROM src_orders"
+PROJECT_ALIAS_SQL = "SELECT order_item_id, order_id, product_id, quantity AS units FROM src_order_items"
+FILTER_NOT_NULL_SQL = "SELECT * FROM bronze_customers WHERE email IS NOT NULL"
+FILTER_POSITIVE_SQL = "SELECT * FROM bronze_orders WHERE amount > 0"
+FILTER_CONJUNCTION_SQL = "SELECT * FROM bronze_customers WHERE email IS NOT NULL AND length(email) > 5"
+JOIN_INNER_SQL = """
+SELECT o.order_id, o.customer_id, o.amount, c.name AS customer_name
+FROM src_orders o JOIN src_customers c ON o.customer_id = c.customer_id
+"""
+JOIN_MULTIWAY_SQL = """
+SELECT i.order_item_id, i.order_id, o.customer_id, i.product_id, p.name AS product_name, i.quantity, p.price
+FROM src_order_items i JOIN src_orders o ON i.order_id = o.order_id JOIN src_products p ON i.product_id = p.product_id
+"""
+SELECT_DISTINCT_SQL = "SELECT DISTINCT customer_id, name, email FROM bronze_customers"
+GROUP_BY_SQL = "SELECT customer_id, COUNT(*) AS order_rows FROM src_orders GROUP BY customer_id"
+AGG_SUM_SQL = ("SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS total_quantity FROM src_order_items "
+               "GROUP BY product_id")
+AGG_COUNT_SQL = ("SELECT order_date, COUNT(order_id) AS order_count, COUNT(customer_id) AS customer_count "
+                 "FROM src_orders GROUP BY order_date")
+AGG_MIN_MAX_SQL = ("SELECT customer_id, MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date "
+                   "FROM src_orders GROUP BY customer_id")
+AGG_AVG_SQL = """
+SELECT order_date, CASE WHEN COUNT(amount) > 0 THEN
+  CAST(sign(CAST(SUM(amount) * 100 AS HUGEINT))
+       * ((2 * abs(CAST(SUM(amount) * 100 AS HUGEINT)) + COUNT(amount)) // (2 * COUNT(amount))) / 100
+       AS DECIMAL(10,2)) END AS avg_amount
+FROM src_orders GROUP BY order_date
+"""
+STR_LENGTH_SQL = "SELECT customer_id, CAST(length(email) AS INTEGER) AS email_length FROM src_customers"
+DECIMAL_MULTIPLY_SQL = """
+SELECT i.order_item_id, CAST(i.quantity * p.price AS DECIMAL(21,2)) AS line_cost
+FROM src_order_items i JOIN src_products p ON i.product_id = p.product_id
+"""
+LATEST_VERSION_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY updated_at DESC NULLS LAST, ingestion_timestamp DESC) AS rn
+  FROM bronze_customers) WHERE rn = 1
+"""
+READ_AS_OF_SQL = "SELECT * FROM bronze_orders WHERE ingestion_timestamp <= TIMESTAMPTZ '2025-03-01 02:05:00+00'"
+STR_LOWER_SQL = f"SELECT product_id, {lower_sql('name')} AS lower_name FROM src_products"
+STR_TRIM_SQL = f"SELECT customer_id, {strip_sql('name')} AS trimmed_name FROM src_customers"

@@ -37,3 +37,7 @@ def sample_data_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = fresh_lake(spark)
     return generate.generate_source(spark, scratch_path(spark, lake, "sample_source"), seed=SEED, run_ts=RUN_TS,
                                     schemas=schemas)
+
+
+SAMPLE_DATA_GENERATE_SQL = ("SELECT * FROM (VALUES ('customers', 400), ('products', 200), ('orders', 800), "
+                            "('order_items', 2000)) AS t(table_name, row_count)")

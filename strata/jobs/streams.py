@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.common import fresh_lake, read, scratch_path, stream_checkpoint, tables
 from strata.streaming.bronze_ingest import run_bronze_ingest
+from strata.plans.gold import GOLD_DAILY_SALES_SUMMARY_SQL
 from strata.streaming.daily_sales import run_daily_sales_stream
 
 
@@ -23,3 +24,7 @@ def stream_daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFram
     orders = tables(spark, tables_dir).read_stream("bronze_orders")
     return run_daily_sales_stream(orders, read(spark, tables_dir, "bronze_customers"), lake, "gold",
                                   "gold_daily_sales_summary", stream_checkpoint(spark, "daily_sales"))
+
+
+# The stream's final summary equals the batch report over the same tables.
+STREAM_DAILY_SALES_SUMMARY_SQL = GOLD_DAILY_SALES_SUMMARY_SQL

@@ -111,15 +111,23 @@ def build_silver(customers: DataFrame, products: DataFrame, orders: DataFrame,
 WHITESPACE_CLASS_SQL = (
     r"[\x{9}-\x{d}\x{1c}-\x{20}\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200a}\x{2028}\x{2029}\x{205f}\x{3000}]"
 )
-CLEAN_TEXT_SQL = (
-    "lower(regexp_replace(regexp_replace(regexp_replace({c}, '^{ws}+|{ws}+$', '', 'g'), "
-    "'İ', 'i' || chr(775), 'g'), '(\\pL)Σ($|[^\\pL])', '\\1ς\\2', 'g'))"
-)
+LOWER_SQL = "lower(regexp_replace(regexp_replace({c}, 'İ', 'i' || chr(775), 'g'), '(\\pL)Σ($|[^\\pL])', '\\1ς\\2', 'g'))"
+STRIP_SQL = "regexp_replace({c}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+def strip_sql(column: str) -> str:
+    """DuckDB expression for strip_whitespace (reference statements only)."""
+    return STRIP_SQL.format(c=column, ws=WHITESPACE_CLASS_SQL)
+
+
+def lower_sql(column: str) -> str:
+    """DuckDB expression for unicode_lower (reference statements only)."""
+    return LOWER_SQL.format(c=column)
 
 
 def clean_text_sql(column: str) -> str:
     """DuckDB expression for clean_text (reference statements only)."""
-    return CLEAN_TEXT_SQL.format(c=column, ws=WHITESPACE_CLASS_SQL)
+    return lower_sql(strip_sql(column))
 
 
 SILVER_CUSTOMERS_SQL = f"""

@@ -25,10 +25,23 @@ KEY_BUCKET = "key_bucket"
 
 
 def _overwrite_partitions(df: DataFrame, lake: Lake, layer: str, table: str) -> None:
-    """Replace the partitions present in ``df``; other partitions stay untouched."""
+    """Replace the partitions present in ``df``; other partitions stay untouched.
+
+    ``insertInto`` takes the overwrite mode from the session, so dynamic mode is
+    set for this one write and the previous setting restored afterwards.
+    """
+    spark = df.sparkSession
     columns = lake.read(layer, table).columns
-    df.select(*columns).write.option("partitionOverwriteMode", "dynamic").insertInto(
-        lake.qualified(layer, table), overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(lake.qualified(layer, table), overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -48,7 +61,7 @@ def create_current_state(lake: Lake, layer: str, table: str, current: DataFrame,
     """Store a one-row-per-key table partitioned by a hash bucket of the key, so that
     later merges rewrite only the buckets their keys fall in."""
     lake.replace(current.withColumn(KEY_BUCKET, key_bucket(key, buckets)), layer, table,
-                 partition_by=[KEY_BUCKET])
+                 partition_by=[KEY_BUCKET], cluster_by=[key])
     return read_current_state(lake, layer, table)
 
 
@@ -69,7 +82,7 @@ def merge_current_state(lake: Lake, layer: str, table: str, batch: DataFrame, ke
     touched = incoming.select(KEY_BUCKET).distinct()
     kept = (stored.join(touched, KEY_BUCKET, "left_semi")
             .join(incoming.select(key), key, "left_anti"))
-    merged = _materialize(kept.unionByName(incoming.select(*stored.columns)))
+    merged = _materialize(kept.unionByName(incoming.select(*stored.columns)).repartitionByRange(KEY_BUCKET, key))
     _overwrite_partitions(merged, lake, layer, table)
     return read_current_state(lake, layer, table)
 
@@ -126,6 +139,6 @@ def refresh_daily_sales(lake: Lake, layer: str, table: str, delta: DataFrame) ->
         (F.coalesce(F.col("old_count"), F.lit(0)) + F.col("order_count")).alias("order_count"),
         (F.coalesce(F.col("old_sum"), F.lit(0)) + F.col("amount_sum")).alias("amount_sum"),
     )
-    merged = _materialize(daily_sales(joined))
+    merged = _materialize(daily_sales(joined).repartitionByRange("order_date"))
     _overwrite_partitions(merged, lake, layer, table)
     return read_daily_sales(lake, layer, table)
