@@ -118,6 +118,11 @@ class Lake:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.table(self.qualified(layer, table))
 
+    def refresh(self, layer: str, table: str) -> None:
+        """Drop cached metadata and file listings of a table written by another session
+        (a streaming query writes through its own cloned session)."""
+        self.spark.catalog.refreshTable(f"{self.catalog}.{self.namespace(layer)}.{table.lower()}")
+
     def location(self, layer: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}").collect()
         for r in rows:

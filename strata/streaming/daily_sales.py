@@ -55,4 +55,5 @@ def run_daily_sales_stream(orders: DataFrame, customers: DataFrame, lake: Lake,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    lake.refresh(layer, table)
     return lake.read(layer, table)
