@@ -11,11 +11,16 @@ from strata.streaming.daily_sales import run_daily_sales_stream
 
 
 def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the source order items, read as arriving files, into a bronze folder."""
+    """Ingest the source order items, read as arriving files, into bronze.order_items.
+
+    The table is registered over the stream's output folder; Spark resolves such
+    a folder through the sink's commit log, so readers see committed batches only.
+    """
     lake = fresh_lake(spark)
     arriving = tables(spark, tables_dir).read_stream("src_order_items")
-    return run_bronze_ingest(arriving, scratch_path(spark, lake, "bronze_order_items"),
-                             stream_checkpoint(spark, "bronze_order_items"))
+    target = scratch_path(spark, lake, "bronze_order_items")
+    run_bronze_ingest(arriving, target, stream_checkpoint(spark, "bronze_order_items"))
+    return lake.register("bronze", "order_items", target)
 
 
 def stream_daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,3 +65,21 @@ def test_daily_sales_stream_restart_matches_batch(spark):
     got = run_daily_sales_stream(arriving(), customers, lake, "gold", "daily", ckpt)
     want = gold_daily_sales_from_bronze(orders, customers)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_bronze_table_over_stream_folder_reads_committed_files_only(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    landing, target, ckpt = (os.path.join(scratch, p) for p in ("landing", "bronze", "ckpt"))
+    os.makedirs(landing)
+    src = spark.read.schema(ORDER_ITEMS).parquet(os.path.join(data_dir("sf0.001"), "src_order_items.parquet"))
+    split_into_files(spark, src, landing, 2, 0, 2)
+    arriving = spark.readStream.schema(ORDER_ITEMS).parquet(landing)
+    run_bronze_ingest(arriving, target, ckpt)
+    # a file left by a batch that never committed (made up for the test)
+    src.limit(5).withColumn("ingestion_timestamp", F.current_timestamp()).coalesce(1).write.parquet(
+        os.path.join(scratch, "stray"))
+    stray = [f for f in os.listdir(os.path.join(scratch, "stray")) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(scratch, "stray", stray), os.path.join(target, "part-99999-uncommitted.parquet"))
+    lake = Lake.isolated(spark)
+    table = lake.register("bronze", "order_items", target)
+    assert table.count() == src.count()
