@@ -162,3 +162,52 @@ LOAD_HISTORY_SQL = " UNION ALL ".join(
     f"COUNT(DISTINCT {key}) AS key_count FROM bronze_{name} GROUP BY ingestion_timestamp"
     for name, key in (("customers", "customer_id"), ("products", "product_id"), ("orders", "order_id"),
                       ("order_items", "order_item_id")))
+
+
+def load_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each load picked up its rows, per bronze table and load."""
+    from strata.operators.versions import load_freshness as freshness
+
+    frames = [freshness(read(spark, tables_dir, f"{BRONZE_PREFIX}{name}")).select(
+        F.lit(name).alias("table_name"), "*") for name in BRONZE_TABLES]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def missed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source rows changed at or before each table's latest load that bronze does not hold."""
+    from strata.plans.ingest import column_max
+
+    frames = []
+    for name in BRONZE_TABLES:
+        stored = read(spark, tables_dir, f"{BRONZE_PREFIX}{name}")
+        missed = quality.missed_changes(read(spark, tables_dir, f"src_{name}"), stored, KEYS[name],
+                                        column_max(stored, STAMP_COLUMN))
+        frames.append(missed.select(F.lit(name).alias("table_name"), F.col(KEYS[name]).alias("row_id"),
+                                    "updated_at"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+LOAD_FRESHNESS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, ingestion_timestamp, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE updated_at IS NULL) AS null_change_rows,
+       COUNT(*) FILTER (WHERE epoch_us(ingestion_timestamp) < epoch_us(updated_at)) AS future_rows,
+       CAST(CAST(MAX(epoch_us(ingestion_timestamp) - epoch_us(updated_at))
+         FILTER (WHERE epoch_us(ingestion_timestamp) >= epoch_us(updated_at)) AS DECIMAL(20,0)) / 1000000
+         AS DECIMAL(20,6)) AS max_lag_seconds,
+       round(AVG(epoch_us(ingestion_timestamp) - epoch_us(updated_at))
+         FILTER (WHERE epoch_us(ingestion_timestamp) >= epoch_us(updated_at)) / 1e6, 3) AS avg_lag_seconds
+FROM bronze_{name} GROUP BY ingestion_timestamp"""
+    for name in BRONZE_TABLES)
+
+MISSED_CHANGES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, s.{key} AS row_id, s.updated_at FROM src_{name} s
+WHERE s.updated_at <= (SELECT max(ingestion_timestamp) AT TIME ZONE 'UTC' FROM bronze_{name})
+  AND NOT EXISTS (SELECT 1 FROM bronze_{name} b WHERE b.{key} = s.{key} AND b.updated_at = s.updated_at)"""
+    for name, key in (("customers", "customer_id"), ("products", "product_id"), ("orders", "order_id"),
+                      ("order_items", "order_item_id")))

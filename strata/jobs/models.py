@@ -115,3 +115,47 @@ AS_OF_DAILY_SALES_SQL = _over(
     {name: f"SELECT * FROM bronze_{name} WHERE ingestion_timestamp <= TIMESTAMPTZ '2025-03-01 02:05:00+00'"
      for name in ("customers", "orders")},
     gold.GOLD_DAILY_SALES_SUMMARY_SQL)
+
+
+# ---- current-version silver models and a past report -------------------------------
+
+def silver_customers_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """silver_customers over the latest version of every customer."""
+    return silver.silver_customers(_current(spark, tables_dir, "customers"))
+
+
+def silver_orders_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """silver_orders over the latest version of every order and customer."""
+    return silver.silver_orders(_current(spark, tables_dir, "orders"), _current(spark, tables_dir, "customers"))
+
+
+def silver_products_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """silver_products over the latest version of every product."""
+    return silver.silver_products(_current(spark, tables_dir, "products"))
+
+
+def silver_order_items_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """silver_order_items over the latest version of every item, order and product."""
+    return silver.silver_order_items(_current(spark, tables_dir, "order_items"),
+                                     _current(spark, tables_dir, "orders"), _current(spark, tables_dir, "products"))
+
+
+def gold_customer_ltv_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer lifetime value as it would have been built right after a past load."""
+    ts = parse_instant(AS_OF)
+    return gold.gold_customer_ltv_from_bronze(read_as_of(_bronze(spark, tables_dir, "customers"), ts),
+                                              read_as_of(_bronze(spark, tables_dir, "orders"), ts))
+
+
+_LATEST = {"customers": _latest_sql("customers", "customer_id"), "orders": _latest_sql("orders", "order_id"),
+           "products": _latest_sql("products", "product_id"),
+           "order_items": _latest_sql("order_items", "order_item_id")}
+SILVER_CUSTOMERS_CURRENT_SQL = _over({"customers": _LATEST["customers"]}, silver.SILVER_CUSTOMERS_SQL)
+SILVER_ORDERS_CURRENT_SQL = _over({k: _LATEST[k] for k in ("customers", "orders")}, silver.SILVER_ORDERS_SQL)
+SILVER_PRODUCTS_CURRENT_SQL = _over({"products": _LATEST["products"]}, silver.SILVER_PRODUCTS_SQL)
+SILVER_ORDER_ITEMS_CURRENT_SQL = _over({k: _LATEST[k] for k in ("order_items", "orders", "products")},
+                                       silver.SILVER_ORDER_ITEMS_SQL)
+GOLD_CUSTOMER_LTV_AS_OF_SQL = _over(
+    {name: f"SELECT * FROM bronze_{name} WHERE ingestion_timestamp <= TIMESTAMPTZ '2025-03-01 02:05:00+00'"
+     for name in ("customers", "orders")},
+    gold.GOLD_CUSTOMER_LTV_SQL)

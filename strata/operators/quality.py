@@ -161,3 +161,21 @@ def reconcile(current: DataFrame, source: DataFrame, key: str, compare: Sequence
               .when(F.col("_in_s").isNull(), F.lit("deleted_in_source"))
               .when(~same, F.lit("changed")))
     return joined.select(key, status.alias("status")).where(F.col("status").isNotNull())
+
+
+def missed_changes(source: DataFrame, stored: DataFrame, key: str, watermark: dt.datetime | None,
+                   change_column: str = "updated_at") -> DataFrame:
+    """Source rows a latest-load-time watermark can no longer pick up: changed at or
+    before the watermark (a UTC wall time), yet no stored row has their key and
+    change time. These are late commits and backdated changes; a load with a
+    lookback window catches them.
+
+    Only stored rows changed at or before the watermark can match, and the stored
+    side is reduced to distinct (key, change time) before the anti-join.
+    """
+    if watermark is None:
+        return source.limit(0).select(key, change_column)
+    upper = wall_time_literal(watermark)
+    candidates = source.where(F.col(change_column) <= upper).select(key, change_column)
+    seen = stored.where(F.col(change_column) <= upper).select(key, change_column).distinct()
+    return candidates.join(seen, [key, change_column], "left_anti")

@@ -74,3 +74,25 @@ def version_intervals(df: DataFrame, key: str, value_columns: Sequence[str],
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def load_freshness(df: DataFrame, change_column: str = CHANGE_COLUMN,
+                   stamp_column: str = STAMP_COLUMN) -> DataFrame:
+    """Per load stamp: rows, rows without a change time, rows changed after the load
+    (future-dated), and the greatest and mean delay in seconds between a row's
+    change time (a UTC wall time) and its load, over rows changed before the load.
+
+    One aggregation grouped by stamp; the first load, which holds most rows, is
+    combined map-side like any other.
+    """
+    # with the session in UTC, the wall-time cast reads the change time as UTC
+    lag = F.unix_micros(F.col(stamp_column)) - F.unix_micros(F.col(change_column).cast("timestamp"))
+    on_time = F.col(change_column).isNotNull() & (lag >= 0)
+    return df.groupBy(stamp_column).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(F.col(change_column).isNull(), 1)).alias("null_change_rows"),
+        F.count(F.when(lag < 0, 1)).alias("future_rows"),
+        (F.max(F.when(on_time, lag)).cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)")
+        .alias("max_lag_seconds"),
+        F.round(F.avg(F.when(on_time, lag)) / 1_000_000, 3).alias("avg_lag_seconds"),
+    )

@@ -15,9 +15,11 @@ CASES = {
             "str_lower", "str_trim", "str_length", "decimal_multiply", "latest_version", "read_as_of"],
     models: ["silver_customers", "silver_orders", "silver_products", "silver_order_items", "gold_customer_ltv",
              "gold_product_sales", "gold_daily_sales_summary", "gold_customer_ltv_current",
-             "gold_product_sales_current", "gold_daily_sales_current", "as_of_daily_sales"],
+             "gold_product_sales_current", "gold_daily_sales_current", "as_of_daily_sales",
+             "silver_customers_current", "silver_orders_current", "silver_products_current",
+             "silver_order_items_current", "gold_customer_ltv_as_of"],
     audit: ["check_unique", "check_foreign_key", "data_quality_report", "cleaned_email_conflicts",
-            "bronze_source_reconcile", "version_intervals", "load_history"],
+            "bronze_source_reconcile", "version_intervals", "load_history", "load_freshness", "missed_changes"],
     lake_jobs: ["create_schema_if_missing", "create_table_if_missing", "append_table", "create_table_as_select",
                 "demo_table_setup", "write_partitioned", "table_scan", "silver_build", "gold_build",
                 "medallion_refresh", "medallion_refresh_current", "show_catalogs", "show_schemas", "show_tables",
