@@ -10,6 +10,10 @@ One load of a table:
 6. otherwise create the target from the batch's columns if missing, then
    append the batch exactly once.
 
+A batch from a source that may change while the load runs (a live database)
+is first checkpointed to the shared checkpoint folder: the source is read once,
+and a task retried after an executor loss re-reads the snapshot, not the source.
+
 The loader keeps no state of its own: the watermark is recomputed from the
 target, so a restart resumes where the stored table ends.
 """
@@ -27,6 +31,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from strata.functions.time import from_micros, instant_literal, now_utc, parse_instant, wall_time_literal, \
     wall_time_to_instant
 from strata.schemas import CHANGE_COLUMN, STAMP_COLUMN
+from strata.session import checkpoint_dir
 from strata.sinks.lake import Lake
 from strata.sources.base import Source
 from strata.sources.discovery import loadable_tables
@@ -117,6 +122,10 @@ def load_table(source: Source, table: str, lake: Lake, target: str | None = None
             raise ValueError("a lookback load needs the table's key")
         batch = skip_stored_versions(batch, lake.read(layer, target), key, lower, change_column)
     stamped = stamp(batch, run_ts)
+    if not source.repeatable_reads:
+        # one read of a changing source, kept in the shared checkpoint folder
+        checkpoint_dir(stamped.sparkSession)
+        stamped = stamped.checkpoint(eager=True)
     if stamped.isEmpty():
         return LoadResult(table, target, True, 0, watermark, False)
     created = lake.create_like(stamped, layer, target)

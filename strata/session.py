@@ -19,6 +19,21 @@ REQUIRED_CONF = {
 }
 
 
+# Suggested settings for a large cluster (around 1000 executors, 100 TB of
+# bronze). Shuffles start with many partitions and AQE coalesces them to the
+# advisory size, so small stages stay small and large ones never hold more
+# than a few hundred megabytes per task; a partition several times the median
+# and above the threshold is split by the skew-join rule.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the library needs (runtime settings only)."""
     for key, value in REQUIRED_CONF.items():
@@ -27,12 +42,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str | None = None, app_name: str = "strata", **conf: str) -> SparkSession:
-    """Create or get a session with the library's settings applied."""
+def build_session(master: str | None = None, app_name: str = "strata", cluster: bool = False,
+                  **conf: str) -> SparkSession:
+    """Create or get a session with the library's settings applied; ``cluster`` adds
+    the large-cluster suggestions. Extra settings are given as keyword pairs."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **conf}.items():
+    for key, value in {**REQUIRED_CONF, **(CLUSTER_CONF if cluster else {}), **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 

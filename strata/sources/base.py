@@ -12,7 +12,15 @@ from strata.schemas import CHANGE_COLUMN
 
 
 class Source:
-    """A source of tables. Subclasses implement ``read`` and ``listing``."""
+    """A source of tables. Subclasses implement ``read`` and ``listing``.
+
+    ``repeatable_reads`` says whether reading the same table twice gives the same
+    rows (immutable files do; a live database does not). Loads from a source
+    without repeatable reads snapshot each batch once, so the count, the write
+    and any task retried after an executor loss all see the same rows.
+    """
+
+    repeatable_reads = True
 
     def read(self, table: str) -> DataFrame:
         raise NotImplementedError

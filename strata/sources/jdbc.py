@@ -42,6 +42,8 @@ class Partitioning:
 class JdbcSource(Source):
     """Tables of one schema of a JDBC database."""
 
+    repeatable_reads = False  # rows change while a load runs
+
     def __init__(self, spark: SparkSession, url: str, schema: str, properties: dict[str, str] | None = None,
                  partitioning: dict[str, Partitioning] | None = None, fetchsize: int = 10_000):
         self.spark = spark

@@ -100,3 +100,25 @@ def test_resume_from_files_after_restart(spark, source_rows):
     res = load_table(src, "t", fresh, run_ts=dt.datetime(2024, 2, 2, tzinfo=UTC))
     assert res.rows == 1  # only A changed after the stored stamp
     assert fresh.read("bronze", "t").count() == 3
+
+
+def test_changing_source_is_read_once(spark, source_rows):
+    """A source without repeatable reads is snapshotted: later changes to it do not
+    leak into the batch that was counted and written."""
+    lake = Lake.isolated(spark)
+
+    class Changing(FrameSource):
+        repeatable_reads = False
+
+        def __init__(self, df):
+            super().__init__(df)
+            self.reads = 0
+
+        def read(self, table):
+            self.reads += 1
+            return self.df
+
+    src = Changing(spark.createDataFrame(source_rows[1], SCHEMA))
+    res = load_table(src, "t", lake, run_ts=dt.datetime(2025, 7, 1, tzinfo=UTC))
+    assert src.reads == 1 and res.rows == 5
+    assert lake.read("bronze", "t").count() == 5
