@@ -152,6 +152,17 @@ def medallion_refresh_current(spark: SparkSession, tables_dir: str) -> DataFrame
     return _refreshed_lake(spark, tables_dir, current_only=True)[1]
 
 
+def medallion_refresh_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As medallion_refresh, with silver built before the load and then given only
+    the rows the load adds; the eleven tables end up exactly as after a rebuild."""
+    lake = fresh_lake(spark)
+    src = tables(spark, tables_dir)
+    stage_bronze(lake, src, BRONZE_TABLES)
+    build_silver_tables(lake, bronze_inputs(lake))
+    return refresh(src, lake, SOURCE_SCHEMA_NAME, run_ts=RUN_TS, incremental=True,
+                   target_name=strip_prefix(SOURCE_PREFIX))
+
+
 def show_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, _ = _refreshed_lake(spark, tables_dir)
     return lake.list_catalogs()
@@ -268,6 +279,7 @@ SILVER_BUILD_SQL = _count_union([("silver", n, q) for n, q in _silver_statements
 GOLD_BUILD_SQL = _count_union([("gold", n, q) for n, q in _gold_statements()], False)
 MEDALLION_REFRESH_SQL = _refresh_sql(current_only=False)
 MEDALLION_REFRESH_CURRENT_SQL = _refresh_sql(current_only=True)
+MEDALLION_REFRESH_INCREMENTAL_SQL = MEDALLION_REFRESH_SQL
 SHOW_CATALOGS_SQL = _values([("spark_catalog",)], "catalog")
 SHOW_SCHEMAS_SQL = _values([("default",), ("bronze",), ("silver",), ("gold",)], "namespace")
 SHOW_TABLES_SQL = _values([("gold", n) for n, _ in _gold_statements()], "namespace, table_name")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.time import now_utc, parse_instant
 from strata.operators.versions import latest_version
 from strata.plans.gold import build_gold
+from strata.plans.incremental import append_silver_deltas
 from strata.plans.ingest import BRONZE, load_schema
 from strata.plans.silver import build_silver
 from strata.schemas import KEYS
@@ -63,17 +64,23 @@ def row_counts(lake: Lake, tables: list[tuple[str, str]], with_layer: bool = Tru
 
 
 def refresh(source: Source, lake: Lake, schema: str, *, run_ts: dt.datetime | str | None = None,
-            current_only: bool = False, target_name: Callable[[str], str] = lambda n: n) -> DataFrame:
+            current_only: bool = False, incremental: bool = False,
+            target_name: Callable[[str], str] = lambda n: n) -> DataFrame:
     """One load of every bronze table, then silver, then gold.
 
     With ``current_only`` silver and gold are built from the latest version of
-    each key while bronze keeps every row. Returns (layer, table_name, row_count)
-    for the eleven tables.
+    each key while bronze keeps every row. With ``incremental`` (every-version
+    silver only) stored silver tables built before this load receive just the
+    rows the load adds instead of being rebuilt; missing tables are built in
+    full. Returns (layer, table_name, row_count) for the eleven tables.
     """
     run_ts = parse_instant(run_ts) if run_ts is not None else now_utc()
     lake.create_layers()
     load_schema(source, lake, schema, run_ts=run_ts, target_name=target_name).collect()
-    build_silver_tables(lake, bronze_inputs(lake, current_only))
+    if incremental and not current_only and all(lake.exists(SILVER, t) for t in SILVER_TABLES):
+        append_silver_deltas(lake, bronze_inputs(lake), run_ts)
+    else:
+        build_silver_tables(lake, bronze_inputs(lake, current_only))
     build_gold_tables(lake)
     tables = ([(BRONZE, t) for t in BRONZE_TABLES] + [(SILVER, t) for t in SILVER_TABLES]
               + [(GOLD, t) for t in GOLD_TABLES])

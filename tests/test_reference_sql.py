@@ -22,7 +22,7 @@ CASES = {
             "bronze_source_reconcile", "version_intervals", "load_history", "load_freshness", "missed_changes"],
     lake_jobs: ["create_schema_if_missing", "create_table_if_missing", "append_table", "create_table_as_select",
                 "demo_table_setup", "write_partitioned", "table_scan", "silver_build", "gold_build",
-                "medallion_refresh", "medallion_refresh_current", "show_catalogs", "show_schemas", "show_tables",
+                "medallion_refresh", "medallion_refresh_current", "medallion_refresh_incremental", "show_catalogs", "show_schemas", "show_tables",
                 "catalog_browse", "bronze_compaction", "silver_rejects"],
     loads: ["first_full_load", "incremental_load", "incremental_load_by_change_column",
             "incremental_load_with_lookback", "resume_load_after_restart", "high_water_mark",
