@@ -157,7 +157,8 @@ class Lake:
         df.write.mode("append").format("parquet").saveAsTable(self.qualified(layer, table))
 
     def create_as_select(self, df: DataFrame, layer: str, table: str, replace: bool = False,
-                         partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> DataFrame:
+                         partition_by: list[str] | None = None, cluster_by: list[str] | None = None,
+                         bucket_by: tuple[int, str] | None = None) -> DataFrame:
         """Store a query result as a table and return the stored table.
 
         Without ``replace`` an existing table makes this fail and keeps its rows.
@@ -165,6 +166,8 @@ class Lake:
         columns (then ``cluster_by``), so each task writes a few neighbouring
         partitions instead of every task writing a file into every partition; a
         ``cluster_by`` key lets one large partition value spread over several tasks.
+        ``bucket_by`` (count, column) stores the rows hash-bucketed on the column,
+        so later joins and aggregations on it need no shuffle of this table.
         """
         self.create_namespace(layer)
         if not replace and self.exists(layer, table):
@@ -174,13 +177,16 @@ class Lake:
         writer = df.write.format("parquet").mode("overwrite" if replace else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
         writer.saveAsTable(self.qualified(layer, table))
         return self.read(layer, table)
 
     def replace(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
-                cluster_by: list[str] | None = None) -> DataFrame:
+                cluster_by: list[str] | None = None, bucket_by: tuple[int, str] | None = None) -> DataFrame:
         """Store a result in place of any earlier version of the table."""
-        return self.create_as_select(df, layer, table, replace=True, partition_by=partition_by, cluster_by=cluster_by)
+        return self.create_as_select(df, layer, table, replace=True, partition_by=partition_by,
+                                     cluster_by=cluster_by, bucket_by=bucket_by)
 
     def register(self, layer: str, table: str, path: str) -> DataFrame:
         """Make a table known again from its files, e.g. after a restart with a fresh

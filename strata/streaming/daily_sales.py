@@ -20,11 +20,15 @@ from strata.plans.gold import daily_sales
 from strata.sinks.lake import Lake
 
 
-def running_daily_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per-date (order_count, amount_sum) of silver_orders(orders, customers); ``orders``
-    may be a stream and ``customers`` a table."""
-    copies = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+def customer_copies(customers: DataFrame) -> DataFrame:
+    """Rows per customer_id of the customer table: how often each order pairs."""
+    return customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("copies"))
+
+
+def running_daily_totals(orders: DataFrame, copies: DataFrame) -> DataFrame:
+    """Per-date (order_count, amount_sum) of silver_orders(orders, customers), given the
+    customers' ``customer_copies``; ``orders`` may be a stream."""
     weighted = orders.where(F.col("amount") > 0).join(copies, "customer_id", "inner")
     return weighted.groupBy("order_date").agg(
         F.sum(F.when(F.col("order_id").isNotNull(), F.col("copies")).otherwise(F.lit(0))).alias("order_count"),
@@ -35,9 +39,18 @@ def running_daily_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def start_daily_sales_stream(orders: DataFrame, customers: DataFrame, lake: Lake, layer: str, table: str,
                              checkpoint: str, available_now: bool = True,
                              processing_time: str = "1 minute") -> StreamingQuery:
-    """Start the stream; every micro-batch stores the current summary as ``layer.table``."""
+    """Start the stream; every micro-batch stores the current summary as ``layer.table``.
+
+    The customer table is reduced to one row per customer once, when the stream
+    starts, and stored bucketed by customer_id: each micro-batch then joins a
+    small pre-aggregated table whose side needs no shuffle, instead of
+    re-aggregating the customer table. A restart takes a fresh snapshot.
+    """
     lake.create_namespace(layer)
-    totals = running_daily_totals(orders, customers)
+    buckets = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = lake.replace(customer_copies(customers), layer, f"{table}_customer_copies",
+                          bucket_by=(buckets, "customer_id"))
+    totals = running_daily_totals(orders, copies)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         lake.replace(daily_sales(batch), layer, table)
