@@ -9,8 +9,9 @@ from strata.jobs.common import BRONZE_PREFIX, RUN_TS, SOURCE_PREFIX, SOURCE_SCHE
     scratch_path, stage_bronze, tables
 from strata.operators.quality import silver_rejects as silver_rejects_op
 from strata.operators.versions import compact_versions
-from strata.plans import gold
-from strata.plans.ingest import strip_prefix
+from strata.plans import gold, silver
+from strata.functions.time import parse_instant
+from strata.plans.ingest import stamp, strip_prefix
 from strata.plans.pipeline import BRONZE_TABLES, GOLD, GOLD_TABLES, SILVER, SILVER_TABLES, bronze_inputs, \
     build_gold_tables, build_silver_tables, refresh, row_counts
 from strata.schemas import DEMO_PRODUCTS
@@ -42,7 +43,6 @@ def create_schema_at_location(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def create_table_if_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create bronze customers from a batch's columns, without rows."""
-    from strata.plans.ingest import stamp
     lake = fresh_lake(spark)
     batch = stamp(read(spark, tables_dir, "src_customers"), RUN_TS)
     lake.create_like(batch, "bronze", "customers")
@@ -51,8 +51,6 @@ def create_table_if_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the source rows changed after 2025-06-29 to a copy of bronze customers."""
-    from strata.functions.time import parse_instant
-    from strata.plans.ingest import stamp
     lake = fresh_lake(spark)
     src = tables(spark, tables_dir)
     stage_bronze(lake, src, ("customers",))
@@ -233,10 +231,8 @@ def _count_union(named: list[tuple[str, str, str]], with_layer: bool) -> str:
 
 
 def _silver_statements() -> list[tuple[str, str]]:
-    from strata.plans import silver as s
-
-    return [("silver_customers", s.SILVER_CUSTOMERS_SQL), ("silver_orders", s.SILVER_ORDERS_SQL),
-            ("silver_products", s.SILVER_PRODUCTS_SQL), ("silver_order_items", s.SILVER_ORDER_ITEMS_SQL)]
+    return [("silver_customers", silver.SILVER_CUSTOMERS_SQL), ("silver_orders", silver.SILVER_ORDERS_SQL),
+            ("silver_products", silver.SILVER_PRODUCTS_SQL), ("silver_order_items", silver.SILVER_ORDER_ITEMS_SQL)]
 
 
 def _gold_statements() -> list[tuple[str, str]]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.jobs.common import RUN_TS, fresh_lake, stage_bronze, tables
 from strata.operators.versions import latest_version
 from strata.plans import upsert
-from strata.plans.gold import gold_daily_sales_from_bronze
+from strata.plans.gold import GOLD_DAILY_SALES_SUMMARY_SQL, gold_daily_sales_from_bronze
 from strata.plans.ingest import appended_rows, load_table
 
 
@@ -58,8 +58,6 @@ SELECT * FROM target t WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.customer_
 
 
 def _daily_sales_after_load() -> str:
-    from strata.plans.gold import GOLD_DAILY_SALES_SUMMARY_SQL
-
     return (f"WITH n_customers AS ({_loaded('customers')}), n_orders AS ({_loaded('orders')}) "
             f"SELECT * FROM (WITH bronze_customers AS (SELECT * FROM n_customers), "
             f"bronze_orders AS (SELECT * FROM n_orders) SELECT * FROM ({GOLD_DAILY_SALES_SUMMARY_SQL}))")
