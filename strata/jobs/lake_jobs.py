@@ -112,20 +112,24 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {lake.qualified('bronze', 'products')}")
 
 
+def _given_bronze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The folder's bronze tables, read in place (the builds only read bronze)."""
+    src = tables(spark, tables_dir)
+    return {name: src.read(f"{BRONZE_PREFIX}{name}") for name in BRONZE_TABLES}
+
+
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the four silver tables from bronze; a rerun replaces them with the same counts."""
     lake = fresh_lake(spark)
-    stage_bronze(lake, tables(spark, tables_dir), BRONZE_TABLES)
-    build_silver_tables(lake, bronze_inputs(lake))
-    build_silver_tables(lake, bronze_inputs(lake))
+    build_silver_tables(lake, _given_bronze(spark, tables_dir))
+    build_silver_tables(lake, _given_bronze(spark, tables_dir))
     return row_counts(lake, [(SILVER, t) for t in SILVER_TABLES], with_layer=False)
 
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the three gold tables from the stored silver tables; a rerun replaces them."""
     lake = fresh_lake(spark)
-    stage_bronze(lake, tables(spark, tables_dir), BRONZE_TABLES)
-    build_silver_tables(lake, bronze_inputs(lake))
+    build_silver_tables(lake, _given_bronze(spark, tables_dir))
     build_gold_tables(lake)
     build_gold_tables(lake)
     return row_counts(lake, [(GOLD, t) for t in GOLD_TABLES], with_layer=False)
