@@ -34,8 +34,11 @@ def gold_daily_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     upsert.store_daily_sales(lake, "gold", "gold_daily_sales_summary", report)
     load_table(src, "src_customers", lake, "customers", run_ts=RUN_TS)
     load_table(src, "src_orders", lake, "orders", run_ts=RUN_TS)
-    delta = upsert.daily_sales_delta(lake.read("bronze", "orders"), lake.read("bronze", "customers"), RUN_TS)
-    return upsert.refresh_daily_sales(lake, "gold", "gold_daily_sales_summary", delta)
+    upsert.refresh_daily_sales(lake, "gold", "gold_daily_sales_summary", lake.read("bronze", "orders"),
+                               lake.read("bronze", "customers"), RUN_TS)
+    # a second refresh for the same load changes nothing
+    return upsert.refresh_daily_sales(lake, "gold", "gold_daily_sales_summary", lake.read("bronze", "orders"),
+                                      lake.read("bronze", "customers"), RUN_TS)
 
 
 # ---- reference statements (DuckDB) ---------------------------------------------------

@@ -3,9 +3,9 @@
 Without a table format that supports MERGE, updates rewrite only the
 partitions they touch, using Spark's dynamic partition overwrite: a write
 replaces exactly the partitions present in its output and leaves all others
-as they are. Rows that are read from the partitions being replaced are first
-checkpointed to the cluster's shared checkpoint folder, which also cuts the
-lineage so an executor loss never re-reads a half-replaced partition.
+as they are. Where rows are read from the partitions being replaced, they are
+first checkpointed to the cluster's shared checkpoint folder, which also cuts
+the lineage so an executor loss never re-reads a half-replaced partition.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.time import instant_literal, parse_instant
-from strata.plans.gold import DAILY_SALES_COLUMNS, daily_sales
+from strata.operators.joins import restrict_to_keys
+from strata.plans.gold import DAILY_SALES_COLUMNS, daily_sales, daily_totals_from_bronze
 from strata.schemas import STAMP_COLUMN
 from strata.session import checkpoint_dir
 from strata.sinks.lake import Lake
@@ -126,19 +127,23 @@ def daily_sales_delta(orders: DataFrame, customers: DataFrame, run_ts: dt.dateti
     )
 
 
-def refresh_daily_sales(lake: Lake, layer: str, table: str, delta: DataFrame) -> DataFrame:
-    """Add per-date deltas to the stored report, rewriting only the affected dates
-    and inserting new ones. Other dates' partitions are not touched."""
-    stored = lake.read(layer, table)
-    affected = stored.join(delta.select("order_date"), stored["order_date"].eqNullSafe(delta["order_date"]),
-                           "left_semi")
-    old = affected.select("order_date", F.col("total_orders").alias("old_count"),
-                          F.col("total_sales").alias("old_sum"))
-    joined = delta.join(old, delta["order_date"].eqNullSafe(old["order_date"]), "left").select(
-        delta["order_date"],
-        (F.coalesce(F.col("old_count"), F.lit(0)) + F.col("order_count")).alias("order_count"),
-        (F.coalesce(F.col("old_sum"), F.lit(0)) + F.col("amount_sum")).alias("amount_sum"),
-    )
-    merged = _materialize(daily_sales(joined).repartitionByRange("order_date"))
-    _overwrite_partitions(merged, lake, layer, table)
+def affected_dates(orders: DataFrame, customers: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
+    """Order dates whose silver_orders rows the load at ``run_ts`` changes (NULL included)."""
+    return daily_sales_delta(orders, customers, run_ts).select("order_date")
+
+
+def refresh_daily_sales(lake: Lake, layer: str, table: str, orders: DataFrame, customers: DataFrame,
+                        run_ts: dt.datetime | str) -> DataFrame:
+    """Rewrite the stored report's rows for the dates the load at ``run_ts`` affects,
+    and insert new dates; other dates' partitions are not touched.
+
+    The affected dates are recomputed in full from the updated bronze tables
+    (orders narrowed to those dates by a checked-size semi-join), not patched
+    with deltas, so running the refresh again for the same load changes nothing.
+    Bronze only grows, so no date can lose all its rows.
+    """
+    dates = affected_dates(orders, customers, run_ts)
+    narrowed = restrict_to_keys(orders, dates, "order_date", null_matches=True)
+    fresh = daily_sales(daily_totals_from_bronze(narrowed, customers)).repartitionByRange("order_date")
+    _overwrite_partitions(fresh, lake, layer, table)
     return read_daily_sales(lake, layer, table)
