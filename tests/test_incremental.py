@@ -28,3 +28,18 @@ def test_incremental_refresh_equals_rebuild(spark, folder):
         full = build_silver(b["customers"], b["products"], b["orders"], b["order_items"])
         for name in SILVER_TABLES:
             assert same(lake.read(SILVER, name), full[name]), (run, name)
+
+
+def test_incremental_refresh_twice_appends_nothing_more(spark):
+    from strata.plans.incremental import append_silver_deltas
+
+    lake = fresh_lake(spark)
+    src = tables(spark, data_dir("sf0.001"))
+    stage_bronze(lake, src, BRONZE_TABLES)
+    build_silver_tables(lake, bronze_inputs(lake))
+    run = "2025-07-01 02:00:00"
+    refresh(src, lake, SOURCE_SCHEMA_NAME, run_ts=run, incremental=True, target_name=strip_prefix(SOURCE_PREFIX))
+    before = {name: lake.read(SILVER, name).count() for name in SILVER_TABLES}
+    again = append_silver_deltas(lake, bronze_inputs(lake), run)
+    assert set(again.values()) == {0}
+    assert {name: lake.read(SILVER, name).count() for name in SILVER_TABLES} == before
