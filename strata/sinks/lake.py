@@ -153,8 +153,17 @@ class Lake:
         return self.create_empty(layer, table, df.schema)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
-        """Append rows; existing rows are never rewritten. Columns match by name."""
-        df.write.mode("append").format("parquet").saveAsTable(self.qualified(layer, table))
+        """Append rows; existing rows are never rewritten. Columns match by name (a
+        missing or extra column fails the append); the table's partitioning and
+        bucketing are kept."""
+        columns = self.read(layer, table).columns
+        given = {c.lower(): c for c in df.columns}
+        missing = [c for c in columns if c.lower() not in given]
+        extra = [c for c in df.columns if c.lower() not in {k.lower() for k in columns}]
+        if missing or extra:
+            raise ValueError(f"columns of the batch do not match {layer}.{table}: missing {missing}, extra {extra}")
+        df.select(*[F.col(given[c.lower()]).alias(c) for c in columns]).write.insertInto(
+            self.qualified(layer, table))
 
     def create_as_select(self, df: DataFrame, layer: str, table: str, replace: bool = False,
                          partition_by: list[str] | None = None, cluster_by: list[str] | None = None,
@@ -178,7 +187,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
-            writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
+            writer = writer.bucketBy(bucket_by[0], bucket_by[1])
         writer.saveAsTable(self.qualified(layer, table))
         return self.read(layer, table)
 

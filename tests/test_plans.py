@@ -52,3 +52,25 @@ def test_partition_pruning(spark):
     nulls = df.where(F.col("order_date").isNull()).count()
     assert nulls == want.sparkSession.read.parquet(
         os.path.join(data_dir("sf0.01"), "bronze_orders.parquet")).where(F.col("order_date").isNull()).count()
+
+
+def test_gold_from_stored_silver_needs_no_shuffle(spark):
+    """Silver is stored bucketed on the gold keys: with broadcasts off (as for large
+    tables) customer value and product sales read it without any exchange."""
+    from strata.jobs.common import fresh_lake, tables
+    from strata.plans.gold import build_gold
+    from strata.plans.pipeline import SILVER, SILVER_TABLES, build_silver_tables
+
+    src = tables(spark, data_dir("sf0.01"))
+    bronze = {n: src.read(f"bronze_{n}") for n in ("customers", "products", "orders", "order_items")}
+    lake = fresh_lake(spark)
+    build_silver_tables(lake, bronze)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        gold = build_gold({n: lake.read(SILVER, n) for n in SILVER_TABLES})
+        for name in ("gold_customer_ltv", "gold_product_sales"):
+            gold[name].write.format("noop").mode("overwrite").save()
+            assert "Exchange" not in plan(gold[name]), name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
