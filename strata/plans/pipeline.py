@@ -38,30 +38,15 @@ def bronze_inputs(lake: Lake, current_only: bool = False) -> dict[str, DataFrame
     return tables
 
 
-# Each silver table is stored hash-bucketed on the key gold joins and aggregates
-# it by, so gold reads it already partitioned on that key: the customer and
-# order sides of customer value, and the product and item sides of product
-# sales, meet without a shuffle. The silver joins already leave their output
-# partitioned on these keys, so bucketing adds little to the writes.
-SILVER_BUCKET_KEYS = {
-    "silver_customers": "customer_id",
-    "silver_orders": "customer_id",
-    "silver_products": "product_id",
-    "silver_order_items": "product_id",
-}
-
-
-def silver_buckets(lake: Lake) -> int:
-    """Bucket count of the silver tables: the session's shuffle partition count."""
-    return int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def build_silver_tables(lake: Lake, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store the four silver models (replacing earlier versions); returns the stored tables."""
+    """Store the four silver models (replacing earlier versions); returns the stored tables.
+
+    The tables are not bucketed: gold aggregates them map-side before any
+    shuffle, so a bucketed layout would save only small shuffles while every
+    write of the largest silver table would pay a sort by bucket.
+    """
     models = build_silver(bronze["customers"], bronze["products"], bronze["orders"], bronze["order_items"])
-    buckets = silver_buckets(lake)
-    return {name: lake.replace(df, SILVER, name, bucket_by=(buckets, SILVER_BUCKET_KEYS[name]))
-            for name, df in models.items()}
+    return {name: lake.replace(df, SILVER, name) for name, df in models.items()}
 
 
 def build_gold_tables(lake: Lake) -> dict[str, DataFrame]:

@@ -54,9 +54,10 @@ def test_partition_pruning(spark):
         os.path.join(data_dir("sf0.01"), "bronze_orders.parquet")).where(F.col("order_date").isNull()).count()
 
 
-def test_gold_from_stored_silver_needs_no_shuffle(spark):
-    """Silver is stored bucketed on the gold keys: with broadcasts off (as for large
-    tables) customer value and product sales read it without any exchange."""
+
+def test_gold_from_stored_silver_shuffles_only_aggregates(spark):
+    """With broadcasts off (as for large tables), every shuffle in gold from stored
+    silver carries partial aggregates, never silver rows."""
     from strata.jobs.common import fresh_lake, tables
     from strata.plans.gold import build_gold
     from strata.plans.pipeline import SILVER, SILVER_TABLES, build_silver_tables
@@ -69,8 +70,10 @@ def test_gold_from_stored_silver_needs_no_shuffle(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         gold = build_gold({n: lake.read(SILVER, n) for n in SILVER_TABLES})
-        for name in ("gold_customer_ltv", "gold_product_sales"):
-            gold[name].write.format("noop").mode("overwrite").save()
-            assert "Exchange" not in plan(gold[name]), name
+        for name in ("gold_customer_ltv", "gold_product_sales", "gold_daily_sales_summary"):
+            lines = gold[name]._jdf.queryExecution().executedPlan().toString().splitlines()
+            for i, line in enumerate(lines):
+                if "Exchange hashpartitioning" in line:
+                    assert "partial_" in lines[i + 1] or "HashAggregate" in lines[i + 1], (name, line)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
