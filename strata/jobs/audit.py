@@ -36,6 +36,7 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned emails shared by several current customers (the unique constraint lets them through)."""
     return quality.cleaned_email_conflicts(read(spark, tables_dir, "bronze_customers"))
 
 

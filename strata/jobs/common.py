@@ -29,10 +29,12 @@ def tables(spark: SparkSession, tables_dir: str) -> ParquetSource:
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder, with its declared schema when it has one."""
     return tables(spark, tables_dir).read(name)
 
 
 def fresh_lake(spark: SparkSession) -> Lake:
+    """A lake of the job's own under the session's warehouse folder."""
     return Lake.isolated(configure(spark))
 
 

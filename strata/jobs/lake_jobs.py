@@ -81,6 +81,7 @@ def _sample(spark: SparkSession, tables_dir: str, lake: Lake) -> DataFrame:
 
 
 def limit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten arbitrary bronze orders copied into silver.test."""
     return _sample(spark, tables_dir, fresh_lake(spark))
 
 
@@ -166,11 +167,13 @@ def medallion_refresh_incremental(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def show_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogs the session can address, after a medallion refresh."""
     lake, _ = _refreshed_lake(spark, tables_dir)
     return lake.list_catalogs()
 
 
 def show_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Namespaces of the catalog after a medallion refresh: default, bronze, silver, gold."""
     lake, _ = _refreshed_lake(spark, tables_dir)
     return lake.list_namespaces()
 

@@ -21,34 +21,41 @@ def _current(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze customers with usable emails, cleaned, rows that become equal removed."""
     return silver.silver_customers(_bronze(spark, tables_dir, "customers"))
 
 
 def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with a positive amount, paired with every bronze row of their customer."""
     return silver.silver_orders(_bronze(spark, tables_dir, "orders"), _bronze(spark, tables_dir, "customers"))
 
 
 def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze products with a positive price, name cleaned, rows that become equal removed."""
     return silver.silver_products(_bronze(spark, tables_dir, "products"))
 
 
 def silver_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items with a positive quantity with their order's customer, product name and line cost."""
     return silver.silver_order_items(_bronze(spark, tables_dir, "order_items"), _bronze(spark, tables_dir, "orders"),
                                      _bronze(spark, tables_dir, "products"))
 
 
 def gold_customer_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime value per cleaned customer, computed from bronze without building the pairs."""
     return gold.gold_customer_ltv_from_bronze(_bronze(spark, tables_dir, "customers"),
                                               _bronze(spark, tables_dir, "orders"))
 
 
 def gold_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and revenue per cleaned product, computed from bronze without building the pairs."""
     return gold.gold_product_sales_from_bronze(_bronze(spark, tables_dir, "products"),
                                                _bronze(spark, tables_dir, "orders"),
                                                _bronze(spark, tables_dir, "order_items"))
 
 
 def gold_daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order count, total and exact mean value per order date, from bronze."""
     return gold.gold_daily_sales_from_bronze(_bronze(spark, tables_dir, "orders"),
                                              _bronze(spark, tables_dir, "customers"))
 

@@ -51,10 +51,12 @@ def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze customers whose email is present (empty or blank emails are kept)."""
     return read(spark, tables_dir, "bronze_customers").where(F.col("email").isNotNull())
 
 
 def filter_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze orders with a strictly positive amount."""
     return read(spark, tables_dir, "bronze_orders").where(F.col("amount") > 0)
 
 
@@ -81,6 +83,7 @@ def join_multiway(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (customer_id, name, email) of the bronze log; NULLs compare equal."""
     return read(spark, tables_dir, "bronze_customers").select("customer_id", "name", "email").distinct()
 
 
@@ -91,6 +94,7 @@ def group_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agg_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total quantity per product; NULL products form one group."""
     return read(spark, tables_dir, "src_order_items").groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity"))
 
@@ -102,6 +106,7 @@ def agg_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agg_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last order date per customer; NULL customers form one group."""
     return read(spark, tables_dir, "src_orders").groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
 
@@ -114,15 +119,18 @@ def agg_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def str_lower(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names under full Unicode lower-casing."""
     return read(spark, tables_dir, "src_products").select("product_id", unicode_lower("name").alias("lower_name"))
 
 
 def str_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer names without leading and trailing white space."""
     return read(spark, tables_dir, "src_customers").select(
         "customer_id", strip_whitespace("name").alias("trimmed_name"))
 
 
 def str_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code points of each raw email."""
     return read(spark, tables_dir, "src_customers").select(
         "customer_id", code_points("email").alias("email_length"))
 
@@ -136,10 +144,12 @@ def decimal_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current row of every customer in the bronze log."""
     return latest_version_op(read(spark, tables_dir, "bronze_customers"), "customer_id")
 
 
 def read_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze orders as they stood right after the load of 2025-03-01 02:05 UTC."""
     return read_as_of_op(read(spark, tables_dir, "bronze_orders"), parse_instant(AS_OF))
 
 

@@ -11,21 +11,25 @@ SEED = 42
 
 
 def generate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """400 repeatable sample customers shaped like the source table."""
     schema = read(spark, tables_dir, "src_customers").schema
     return generate.generate_customers(spark, 400, SEED, RUN_TS, schema)
 
 
 def generate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """200 repeatable sample products shaped like the source table."""
     schema = read(spark, tables_dir, "src_products").schema
     return generate.generate_products(spark, 200, SEED, RUN_TS, schema)
 
 
 def generate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """800 repeatable sample orders of 400 customers, shaped like the source table."""
     schema = read(spark, tables_dir, "src_orders").schema
     return generate.generate_orders(spark, 800, 400, SEED, RUN_TS, schema)
 
 
 def generate_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2000 repeatable sample items of 800 orders and 200 products, shaped like the source table."""
     schema = read(spark, tables_dir, "src_order_items").schema
     return generate.generate_order_items(spark, 2000, 800, 200, SEED, RUN_TS, schema)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.time import instant_literal, parse_instant
@@ -53,12 +53,14 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 # ---- current-state table keyed by id ---------------------------------------------
 
-def key_bucket(key: str, buckets: int):
+def key_bucket(key: str, buckets: int) -> Column:
+    """Hash bucket of a key: the partition a current-state row lives in."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def create_current_state(lake: Lake, layer: str, table: str, current: DataFrame, key: str,
                          buckets: int = 64) -> DataFrame:
+    """Hash bucket of a key: the partition a current-state row lives in."""
     """Store a one-row-per-key table partitioned by a hash bucket of the key, so that
     later merges rewrite only the buckets their keys fall in."""
     lake.replace(current.withColumn(KEY_BUCKET, key_bucket(key, buckets)), layer, table,
@@ -67,6 +69,7 @@ def create_current_state(lake: Lake, layer: str, table: str, current: DataFrame,
 
 
 def read_current_state(lake: Lake, layer: str, table: str) -> DataFrame:
+    """The current-state table without its bucket column."""
     return lake.read(layer, table).drop(KEY_BUCKET)
 
 
@@ -98,6 +101,7 @@ def store_daily_sales(lake: Lake, layer: str, table: str, report: DataFrame) ->
 
 
 def read_daily_sales(lake: Lake, layer: str, table: str) -> DataFrame:
+    """The stored daily report in its column order."""
     return lake.read(layer, table).select(*DAILY_SALES_COLUMNS)
 
 
