@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.jobs.common import RUN_TS, fresh_lake, stage_bronze, tables
 from strata.operators.versions import latest_version
 from strata.plans import upsert
-from strata.plans.gold import GOLD_DAILY_SALES_SUMMARY_SQL, gold_daily_sales_from_bronze
+from strata.plans.gold import GOLD_CUSTOMER_LTV_SQL, GOLD_DAILY_SALES_SUMMARY_SQL, gold_daily_sales_from_bronze
+from strata.plans.gold import gold_customer_ltv_from_bronze as ltv
 from strata.plans.ingest import appended_rows, load_table
 
 
@@ -41,6 +42,22 @@ def gold_daily_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       lake.read("bronze", "customers"), RUN_TS)
 
 
+def gold_customer_ltv_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After loading customers and orders, recompute lifetime value only for the
+    customers the load affects, rewriting just their buckets of the stored report."""
+    lake = fresh_lake(spark)
+    src = tables(spark, tables_dir)
+    stage_bronze(lake, src, ("customers", "orders"))
+    upsert.store_customer_ltv(lake, "gold", "gold_customer_ltv",
+                              ltv(lake.read("bronze", "customers"), lake.read("bronze", "orders")))
+    load_table(src, "src_customers", lake, "customers", run_ts=RUN_TS)
+    load_table(src, "src_orders", lake, "orders", run_ts=RUN_TS)
+    for _ in range(2):  # a second refresh for the same load changes nothing
+        out = upsert.refresh_customer_ltv(lake, "gold", "gold_customer_ltv", lake.read("bronze", "orders"),
+                                          lake.read("bronze", "customers"), RUN_TS)
+    return out
+
+
 # ---- reference statements (DuckDB) ---------------------------------------------------
 
 def _loaded(name: str) -> str:
@@ -67,3 +84,7 @@ def _daily_sales_after_load() -> str:
 
 
 GOLD_DAILY_SALES_UPSERT_SQL = _daily_sales_after_load()
+GOLD_CUSTOMER_LTV_UPSERT_SQL = (
+    f"WITH n_customers AS ({_loaded('customers')}), n_orders AS ({_loaded('orders')}) "
+    f"SELECT * FROM (WITH bronze_customers AS (SELECT * FROM n_customers), "
+    f"bronze_orders AS (SELECT * FROM n_orders) SELECT * FROM ({GOLD_CUSTOMER_LTV_SQL}))")

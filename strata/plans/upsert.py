@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import instant_literal, parse_instant
 from strata.operators.joins import restrict_to_keys
-from strata.plans.gold import DAILY_SALES_COLUMNS, daily_sales, daily_totals_from_bronze
+from strata.plans.gold import DAILY_SALES_COLUMNS, daily_sales, daily_totals_from_bronze, \
+    gold_customer_ltv_from_bronze
 from strata.schemas import STAMP_COLUMN
 from strata.session import checkpoint_dir
 from strata.sinks.lake import Lake
@@ -151,3 +152,46 @@ def refresh_daily_sales(lake: Lake, layer: str, table: str, orders: DataFrame, c
     fresh = daily_sales(daily_totals_from_bronze(narrowed, customers)).repartitionByRange("order_date")
     _overwrite_partitions(fresh, lake, layer, table)
     return read_daily_sales(lake, layer, table)
+
+
+# ---- customer lifetime value ------------------------------------------------------------
+
+def affected_customers(orders: DataFrame, customers: DataFrame, run_ts: dt.datetime | str,
+                       stamp_column: str = STAMP_COLUMN) -> DataFrame:
+    """Customers whose lifetime value the load at ``run_ts`` can change: those with new
+    customer rows, and those with new orders of positive amount."""
+    is_new = F.col(stamp_column) == instant_literal(parse_instant(run_ts))
+    new_customers = customers.where(is_new).select("customer_id")
+    new_orders = orders.where(is_new & (F.col("amount") > 0)).select("customer_id")
+    return new_customers.unionByName(new_orders).where(F.col("customer_id").isNotNull()).distinct()
+
+
+def store_customer_ltv(lake: Lake, layer: str, table: str, report: DataFrame, buckets: int = 64) -> DataFrame:
+    """Store the lifetime value report partitioned by a hash bucket of customer_id, so
+    refreshes rewrite only the buckets of affected customers."""
+    lake.replace(report.withColumn(KEY_BUCKET, key_bucket("customer_id", buckets)), layer, table,
+                 partition_by=[KEY_BUCKET], cluster_by=["customer_id"])
+    return read_current_state(lake, layer, table)
+
+
+def refresh_customer_ltv(lake: Lake, layer: str, table: str, orders: DataFrame, customers: DataFrame,
+                         run_ts: dt.datetime | str, buckets: int = 64) -> DataFrame:
+    """Recompute the lifetime value of the customers a load affects and rewrite only
+    their buckets; rows of other customers in those buckets are kept as stored.
+
+    Affected customers are recomputed in full from the updated bronze tables
+    (both tables narrowed to them by a checked-size semi-join), so running the
+    refresh again for the same load changes nothing. A customer's rows are
+    replaced as a whole, so a cleaned name that no longer occurs disappears.
+    """
+    affected = affected_customers(orders, customers, run_ts)
+    fresh = gold_customer_ltv_from_bronze(restrict_to_keys(customers, affected, "customer_id"),
+                                          restrict_to_keys(orders, affected, "customer_id")) \
+        .withColumn(KEY_BUCKET, key_bucket("customer_id", buckets))
+    stored = lake.read(layer, table)
+    touched = affected.select(key_bucket("customer_id", buckets).alias(KEY_BUCKET)).distinct()
+    kept = stored.join(touched, KEY_BUCKET, "left_semi").join(affected, "customer_id", "left_anti")
+    merged = _materialize(kept.unionByName(fresh.select(*stored.columns))
+                          .repartitionByRange(KEY_BUCKET, "customer_id"))
+    _overwrite_partitions(merged, lake, layer, table)
+    return read_current_state(lake, layer, table)

@@ -27,7 +27,7 @@ CASES = {
     loads: ["first_full_load", "incremental_load", "incremental_load_by_change_column",
             "incremental_load_with_lookback", "resume_load_after_restart", "high_water_mark",
             "empty_batch_guard", "schema_ingest"],
-    maintenance: ["current_state_upsert", "gold_daily_sales_upsert"],
+    maintenance: ["current_state_upsert", "gold_daily_sales_upsert", "gold_customer_ltv_upsert"],
     streams: ["stream_daily_sales_summary"],
     samples: ["sample_data_generate"],
 }
