@@ -28,7 +28,8 @@ def stream_daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFram
     lake = fresh_lake(spark)
     orders = tables(spark, tables_dir).read_stream("bronze_orders")
     return run_daily_sales_stream(orders, read(spark, tables_dir, "bronze_customers"), lake, "gold",
-                                  "gold_daily_sales_summary", stream_checkpoint(spark, "daily_sales"))
+                                  "gold_daily_sales_summary", stream_checkpoint(spark, "daily_sales"),
+                                  order_history=read(spark, tables_dir, "bronze_orders"))
 
 
 # The stream's final summary equals the batch report over the same tables.

@@ -60,9 +60,10 @@ def test_daily_sales_stream_restart_matches_batch(spark):
     def arriving():
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing)
 
-    run_daily_sales_stream(arriving(), customers, lake, "gold", "daily", ckpt)
+    run_daily_sales_stream(arriving(), customers, lake, "gold", "daily", ckpt, order_history=orders)
     split_into_files(spark, orders, landing, 4, 2, 4)
-    got = run_daily_sales_stream(arriving(), customers, lake, "gold", "daily", ckpt)
+    got = run_daily_sales_stream(arriving(), customers, lake, "gold", "daily", ckpt, order_history=orders)
+    assert lake.read("gold", "daily_hot_customers").count() >= 1  # the hot path was taken
     want = gold_daily_sales_from_bronze(orders, customers)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
