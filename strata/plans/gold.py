@@ -123,8 +123,16 @@ def gold_customer_ltv(silver_customers_df: DataFrame, silver_orders_df: DataFram
 
 
 def gold_customer_ltv_from_bronze(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """gold_customer_ltv over the silver models of bronze customers and orders."""
-    return customer_ltv(silver_customers(customers), customer_order_totals_from_bronze(orders, customers))
+    """gold_customer_ltv over the silver models of bronze customers and orders.
+
+    Customers are hash-partitioned on customer_id once: the distinct of
+    silver_customers, the count per (customer_id, cleaned_name) and the final
+    join all group on keys that include customer_id, so they reuse that
+    partitioning instead of shuffling again. A customer's rows are its versions,
+    at most a few per load, so no partition grows with a hot key.
+    """
+    by_customer = customers.repartition("customer_id")
+    return customer_ltv(silver_customers(by_customer), customer_order_totals_from_bronze(orders, customers))
 
 
 def product_sales(silver_products_df: DataFrame, item_totals: DataFrame) -> DataFrame:
@@ -144,8 +152,13 @@ def gold_product_sales(silver_products_df: DataFrame, silver_order_items_df: Dat
 
 
 def gold_product_sales_from_bronze(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """gold_product_sales over the silver models of bronze products, orders and items."""
-    return product_sales(silver_products(products), product_item_totals_from_bronze(items, orders, products))
+    """gold_product_sales over the silver models of bronze products, orders and items.
+
+    Products are hash-partitioned on product_id once, so the distinct, the count
+    per (product_id, cleaned_name) and the final join reuse that partitioning.
+    """
+    by_product = products.repartition("product_id")
+    return product_sales(silver_products(by_product), product_item_totals_from_bronze(items, orders, products))
 
 
 def daily_sales(per_date: DataFrame) -> DataFrame:
