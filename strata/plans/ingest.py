@@ -129,7 +129,13 @@ def load_table(source: Source, table: str, lake: Lake, target: str | None = None
     if stamped.isEmpty():
         return LoadResult(table, target, True, 0, watermark, False)
     created = lake.create_like(stamped, layer, target)
-    before = 0 if created else _rows_with_stamp(lake, layer, target, run_ts)
+    # Rows already carrying this stamp exist only if an earlier load used the same
+    # run time; with the load-stamp watermark that shows without another scan.
+    stamp_watermark = watermark_column is None and since is None
+    if created or (stamp_watermark and watermark is not None and watermark < run_ts):
+        before = 0
+    else:
+        before = _rows_with_stamp(lake, layer, target, run_ts)
     lake.append(stamped, layer, target)
     rows = _rows_with_stamp(lake, layer, target, run_ts) - before
     return LoadResult(table, target, True, rows, watermark, created)
