@@ -1,7 +1,9 @@
 """The lake: bronze, silver and gold namespaces of Parquet tables in a Spark catalog.
 
-Every write of the library goes through :class:`Lake`, so that another catalog
-(for instance a V2 table-format catalog) can be substituted in one place.
+Catalog tables are created, appended and replaced only through :class:`Lake`,
+so that another catalog (for instance a V2 table-format catalog) can be
+substituted in one place. Streaming sinks and the sample generator write plain
+Parquet folders, which a lake can then register as tables.
 
 A lake maps each logical layer ('bronze', 'silver', 'gold', ...) to a physical
 namespace ``<prefix><layer>`` of one catalog, with its files under ``root``.
