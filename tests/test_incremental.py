@@ -43,3 +43,30 @@ def test_incremental_refresh_twice_appends_nothing_more(spark):
     again = append_silver_deltas(lake, bronze_inputs(lake), run)
     assert set(again.values()) == {0}
     assert {name: lake.read(SILVER, name).count() for name in SILVER_TABLES} == before
+
+
+def test_rerun_after_a_stop_between_append_and_log(spark):
+    """A refresh that appended a delta but stopped before logging it is not appended twice."""
+    from strata.functions.time import parse_instant
+    from strata.plans.incremental import REFRESH_LOG, append_silver_deltas, silver_deltas
+    from strata.plans.ingest import load_schema
+
+    lake = fresh_lake(spark)
+    src = tables(spark, data_dir("sf0.001"))
+    stage_bronze(lake, src, BRONZE_TABLES)
+    build_silver_tables(lake, bronze_inputs(lake))
+    run = "2025-07-01 02:00:00"
+    load_schema(src, lake, SOURCE_SCHEMA_NAME, run_ts=run, target_name=strip_prefix(SOURCE_PREFIX)).collect()
+    stored = {n: lake.read(SILVER, n) for n in SILVER_TABLES}
+    delta = silver_deltas(bronze_inputs(lake), stored, run)["silver_orders"].checkpoint(eager=True)
+    before, size = lake.read(SILVER, "silver_orders").count(), delta.count()
+    # what a stopped run leaves behind: a pending entry and the append, no done entry
+    entry = spark.createDataFrame([("silver_orders", parse_instant(run), "pending", size, before)],
+                                  "table_name string, run_ts timestamp, status string, rows bigint, rows_before bigint")
+    lake.create_as_select(entry, SILVER, REFRESH_LOG)
+    lake.append(delta, SILVER, "silver_orders")
+    append_silver_deltas(lake, bronze_inputs(lake), run)
+    b = bronze_inputs(lake)
+    full = build_silver(b["customers"], b["products"], b["orders"], b["order_items"])
+    for name in SILVER_TABLES:
+        assert same(lake.read(SILVER, name), full[name]), name
