@@ -35,9 +35,6 @@ def gold_daily_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     upsert.store_daily_sales(lake, "gold", "gold_daily_sales_summary", report)
     load_table(src, "src_customers", lake, "customers", run_ts=RUN_TS)
     load_table(src, "src_orders", lake, "orders", run_ts=RUN_TS)
-    upsert.refresh_daily_sales(lake, "gold", "gold_daily_sales_summary", lake.read("bronze", "orders"),
-                               lake.read("bronze", "customers"), RUN_TS)
-    # a second refresh for the same load changes nothing
     return upsert.refresh_daily_sales(lake, "gold", "gold_daily_sales_summary", lake.read("bronze", "orders"),
                                       lake.read("bronze", "customers"), RUN_TS)
 
@@ -52,10 +49,8 @@ def gold_customer_ltv_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                               ltv(lake.read("bronze", "customers"), lake.read("bronze", "orders")))
     load_table(src, "src_customers", lake, "customers", run_ts=RUN_TS)
     load_table(src, "src_orders", lake, "orders", run_ts=RUN_TS)
-    for _ in range(2):  # a second refresh for the same load changes nothing
-        out = upsert.refresh_customer_ltv(lake, "gold", "gold_customer_ltv", lake.read("bronze", "orders"),
-                                          lake.read("bronze", "customers"), RUN_TS)
-    return out
+    return upsert.refresh_customer_ltv(lake, "gold", "gold_customer_ltv", lake.read("bronze", "orders"),
+                                       lake.read("bronze", "customers"), RUN_TS)
 
 
 # ---- reference statements (DuckDB) ---------------------------------------------------

@@ -100,3 +100,28 @@ def test_restrict_to_keys_both_ways(spark):
     for got in (small, large):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert "BroadcastExchange" in small._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_refreshes_are_idempotent(spark):
+    """Refreshing the daily report and lifetime value twice for one load gives the same tables."""
+    from strata.jobs.common import RUN_TS, fresh_lake, stage_bronze, tables
+    from strata.plans import upsert
+    from strata.plans.gold import gold_customer_ltv_from_bronze, gold_daily_sales_from_bronze
+    from strata.plans.ingest import load_table
+
+    lake = fresh_lake(spark)
+    src = tables(spark, data_dir("sf0.001"))
+    stage_bronze(lake, src, ("customers", "orders"))
+    orders, customers = lake.read("bronze", "orders"), lake.read("bronze", "customers")
+    upsert.store_daily_sales(lake, "gold", "daily", gold_daily_sales_from_bronze(orders, customers))
+    upsert.store_customer_ltv(lake, "gold", "ltv", gold_customer_ltv_from_bronze(customers, orders))
+    load_table(src, "src_customers", lake, "customers", run_ts=RUN_TS)
+    load_table(src, "src_orders", lake, "orders", run_ts=RUN_TS)
+    orders, customers = lake.read("bronze", "orders"), lake.read("bronze", "customers")
+    once = [upsert.refresh_daily_sales(lake, "gold", "daily", orders, customers, RUN_TS).collect(),
+            upsert.refresh_customer_ltv(lake, "gold", "ltv", orders, customers, RUN_TS).collect()]
+    twice = [upsert.refresh_daily_sales(lake, "gold", "daily", orders, customers, RUN_TS).collect(),
+             upsert.refresh_customer_ltv(lake, "gold", "ltv", orders, customers, RUN_TS).collect()]
+    assert [sorted(map(tuple, t), key=repr) for t in once] == [sorted(map(tuple, t), key=repr) for t in twice]
+    full = gold_daily_sales_from_bronze(orders, customers).collect()
+    assert sorted(map(tuple, full), key=repr) == sorted(map(tuple, once[0]), key=repr)
