@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, language, licenses, packing, private_data, urls
+from strata.llm import decontaminate, jaccard_join, language, licenses, packing, private_data, urls, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(F.filter("private_spans", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}")
               for k in private_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("private_spans")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.join_near_documents(_table(spark, tables_dir, "documents"), jaccard_join.Likeness(words=3, percent=90))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.98 or more."""
+    return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
