@@ -99,7 +99,7 @@ def _propose(like: Likeness):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_cells(batches):
             name, n, at = (table[c].to_numpy() for c in ("set_id", "n_shingles", "place"))
-            signs = table["signs"].combine_chunks().flatten().to_numpy().reshape(-1, 4)
+            signs = table["signs"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 4)
             forest = Forest(len(name))
             for a, b in pairs(table):
                 needed = _overlap(n[a], n[b], like.percent)
