@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, jaccard_join, language, licenses, packing, private_data, urls, vectors
+from strata.llm import decontaminate, jaccard_join, language, licenses, ngram_model, packing, private_data, urls, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.98 or more."""
     return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of word pairs that learned four of five folds."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = ngram_model.train(documents.where(_fold() != 1))
+    return ngram_model.score(documents, model).select(
+        "doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity")
