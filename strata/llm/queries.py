@@ -84,8 +84,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = private_data.find_private_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["begin"], x["end"])), ",")
     base = F.filter("private_spans", lambda x: x["kind"].isin(*private_data.BASE_KINDS))
-    counts = [F.size(F.filter("private_spans", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in private_data.BASE_KINDS]
+    kinds = F.transform("private_spans", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in private_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("private_spans")).alias("spans"))
 
 
