@@ -25,12 +25,12 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def in_cells(rows: DataFrame, key: str, item: str, weight: Column, limit: int) -> DataFrame:
+def cells(rows: DataFrame, key: str, item: str, weight: Column, limit: int) -> DataFrame:
     """Rows of groups with two or more rows, once for every cell that they belong to.
 
     ``limit`` bounds the summed ``weight`` of a block. Adds ``cell`` and ``side``: in a
     cell of two blocks only rows of different sides are to be compared; in a cell of
-    one block ``side`` is null. Rows of a partition are sorted by cell.
+    one block ``side`` is null.
     """
     blocks = F.greatest(F.ceil(F.sum(weight) / limit), F.lit(1)).cast("int").alias("blocks_")
     sizes = rows.groupBy(key).agg(F.count("*").alias("rows_"), blocks).where("rows_ > 1").drop("rows_")
@@ -39,7 +39,12 @@ def in_cells(rows: DataFrame, key: str, item: str, weight: Column, limit: int) -
             .withColumn("other_", F.explode(F.sequence(F.lit(0), F.col("blocks_") - 1)))
             .withColumn("cell", F.xxhash64(key, F.least("own_", "other_"), F.greatest("own_", "other_")))
             .withColumn("side", F.when(F.col("own_") != F.col("other_"), F.col("own_") > F.col("other_")))
-            .drop("blocks_", "own_", "other_").repartition("cell").sortWithinPartitions("cell"))
+            .drop("blocks_", "own_", "other_"))
+
+
+def by_cell(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each cell together, one cell after the other."""
+    return rows.repartition("cell").sortWithinPartitions("cell")
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.Table]:

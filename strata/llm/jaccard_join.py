@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.groups import Forest, components, in_cells, pairs, stored, whole_cells
+from strata.llm.groups import Forest, by_cell, cells, components, pairs, stored, whole_cells
 from strata.llm.words import SPACED, Words, chunks, mix, run_hash
 
 
@@ -85,8 +85,9 @@ def _describe(like: Likeness):
             ends = pa.array(np.append(0, np.cumsum(taken)), pa.int32())
             signs = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * 4, pa.int32()), _signatures(hashes, first).ravel())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n), pa.array(set_ids(hashes, first), mask=n == 0), pa.ListArray.from_arrays(ends, lowest), signs],
-                names=["doc_id", "n_shingles", "set_id", "lowest", "signs"])
+                [part.column("doc_id"), part.column("text_hash"), pa.array(n), pa.array(set_ids(hashes, first), mask=n == 0),
+                 pa.ListArray.from_arrays(ends, lowest), signs],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "lowest", "signs"])
     return run
 
 
@@ -165,27 +166,33 @@ def join_near_documents(documents: DataFrame, like: Likeness = Likeness()) -> Da
     an id are documents of their own, and rows without an id take that of the group, if
     any. Other columns are ignored.
     """
-    texts = documents.select("doc_id", F.col("text").cast("string"))
+    texts = documents.select("doc_id", F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    described = stored(texts.mapInArrow(_describe(like), f"doc_id {id_type}, n_shingles long, set_id long, lowest array<long>, signs array<long>"))
+    described = stored(texts.mapInArrow(_describe(like), f"doc_id {id_type}, text_hash long, n_shingles long, set_id long, lowest array<long>, signs array<long>"))
     sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "lowest", "signs")])
+        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("text_of"),
+        *[F.first(c).alias(c) for c in ("n_shingles", "lowest", "signs")])
     index = sets.select("set_id", "n_shingles", "signs", F.posexplode("lowest").alias("place", "shingle"))
     links = "a long, b long"
-    near = components(in_cells(index, "shingle", "set_id", F.lit(1), 2000).mapInArrow(_propose(like), links))
+    near = components(by_cell(cells(index, "shingle", "set_id", F.lit(1), 2000)).mapInArrow(_propose(like), links))
+
+    # Only texts of proposed sets are read again, one for each set, with the cells that it goes to.
+    near = sets.select("set_id", "n_shingles", "text_of").join(near.withColumnRenamed("node", "set_id"), "set_id")
+    dealt = (cells(near, "component", "set_id", 1 + F.col("n_shingles") / 1000, 1000).groupBy("set_id", "text_of")
+             .agg(F.collect_list(F.struct("cell", "side")).alias("cells")))
 
     def sets_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             hashes, first = shingle_sets(part.column("text"), like.words)
-            yield pa.RecordBatch.from_arrays([pa.array(set_ids(hashes, first)), pa.array(np.diff(first)), pa.ListArray.from_arrays(
-                pa.array(first, pa.int32()), hashes.view(np.int64))], names=["set_id", "n_shingles", "shingles"])
-
-    near = near.withColumnRenamed("node", "set_id")
-    chosen = described.select("doc_id", "set_id").join(near, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("chosen"))
-    again = (texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
-             .mapInArrow(sets_again, "set_id long, n_shingles long, shingles array<long>").dropDuplicates(["set_id"]).join(near, "set_id"))
-    cells = in_cells(stored(again), "component", "set_id", 1 + F.col("n_shingles") / 1000, 1000)
-    joined = components(cells.mapInArrow(_link(like), links)).withColumnRenamed("node", "set_id")
+            shingles = pa.ListArray.from_arrays(pa.array(first, pa.int32()), hashes.view(np.int64))
+            yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array(np.diff(first)), shingles, part.column("cells")],
+                                             names=["set_id", "n_shingles", "shingles", "cells"])
+
+    same_text = F.col("doc_id").eqNullSafe(F.col("text_of.doc_id")) & (F.col("text_hash") == F.col("text_of.text_hash"))
+    again = (texts.join(dealt, same_text).select("text", "set_id", "cells")
+             .mapInArrow(sets_again, "set_id long, n_shingles long, shingles array<long>, cells array<struct<cell:long,side:boolean>>")
+             .select("set_id", "n_shingles", "shingles", F.inline("cells")))
+    joined = components(by_cell(again).mapInArrow(_link(like), links)).withColumnRenamed("node", "set_id")
     groups = (sets.select("set_id", "doc_id").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     answers = stored(groups.join(least, "component").select("set_id", "component_id"))

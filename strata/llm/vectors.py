@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from strata.llm.groups import Forest, components, in_cells, pairs, stored, whole_cells
+from strata.llm.groups import Forest, by_cell, cells, components, pairs, stored, whole_cells
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -124,8 +124,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, tables:
                  pa.concat_arrays([pa.nulls(count, pa.int64()), edges.column("b")]),
                  pa.concat_arrays([pa.array(links[some]), pa.array(np.zeros(edges.num_rows, np.int64))])], names=["a", "b", "links"])
 
-    cells = in_cells(spread.select("bucket", "class_", "n", "embedding", "codes", "code"), "bucket", "class_", F.lit(1), block)
-    found = stored(cells.mapInArrow(compared, "a long, b long, links long"))
+    dealt = by_cell(cells(spread.select("bucket", "class_", "n", "embedding", "codes", "code"), "bucket", "class_", F.lit(1), block))
+    found = stored(dealt.mapInArrow(compared, "a long, b long, links long"))
     linked = found.groupBy(F.col("a").alias("class_")).agg(F.sum("links").alias("links"))
     joined = components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "class_")
     per_class = (classes.select("class_", "n", "least_id").join(linked, "class_", "left").join(joined, "class_", "left")
