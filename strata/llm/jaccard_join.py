@@ -107,11 +107,14 @@ def _propose(like: Likeness):
                 fit = np.minimum(n[a] - at[a], n[b] - at[b]) >= needed
                 a, b, needed = a[fit], b[fit], needed[fit]
                 x, y = signs[a], signs[b]
-                odd = np.bitwise_count(x[:, :2] ^ y[:, :2]) + np.bitwise_count((x[:, 2:] ^ y[:, 2:]) & x[:, :2] & y[:, :2])
-                # each shingle that only one set has changes one range at most; over all ranges a
-                # linked pair differs in its share of the union, here with eight deviations to spare
-                share = 128 * (1 - like.percent / 100)
-                close = odd.sum(axis=1) <= np.minimum(n[a] + n[b] - 2 * needed, share + 8 * np.sqrt(share))
+                # Each shingle that only one set has changes one range at most. A range's lowest shingle
+                # differs with the chance 1 - percent / 100, and its bit in half of these cases; seven
+                # deviations are allowed for.
+                held = x[:, :2] & y[:, :2]
+                bits = np.bitwise_count((x[:, 2:] ^ y[:, 2:]) & held).sum(axis=1, dtype=np.int64)
+                odd = bits + np.bitwise_count(x[:, :2] ^ y[:, :2]).sum(axis=1, dtype=np.int64)
+                share = (1 - like.percent / 100) / 2
+                close = (odd <= n[a] + n[b] - 2 * needed) & (bits <= 128 * share + 7 * np.sqrt(128 * share * (1 - share)))
                 forest.join(a[close], b[close])
             yield forest.edges(name)
     return run
