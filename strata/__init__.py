@@ -1,4 +1,4 @@
-"""strata: a Spark-native medallion lakehouse.
+"""strata: a Spark-native medallion data platform.
 
 Loads tables from an operational database into an append-only bronze layer,
 cleans and joins them into silver tables, and aggregates those into gold

@@ -25,7 +25,7 @@ from strata.sources.parquet import ParquetSource
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="strata", description="Medallion lakehouse jobs on Spark")
+    parser = argparse.ArgumentParser(prog="strata", description="medallion table jobs on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("refresh", "load"):
         cmd = sub.add_parser(name)

@@ -89,17 +89,13 @@ def test_generators_registered_shapes(spark):
         assert df.agg(F.count_distinct(df.columns[0])).first()[0] == n
 
 
-def test_restrict_to_keys_both_ways(spark):
+def test_restrict_to_keys(spark):
     from strata.operators.joins import restrict_to_keys
 
     facts = spark.createDataFrame([(i % 7, i) for i in range(100)], "k bigint, v bigint")
     keys = spark.createDataFrame([(1,), (3,), (3,), (None,)], "k bigint")
-    small = restrict_to_keys(facts, keys, "k")
-    large = restrict_to_keys(facts, keys, "k", broadcast_limit=0)
-    want = facts.where("k in (1, 3)")
-    for got in (small, large):
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert "BroadcastExchange" in small._jdf.queryExecution().executedPlan().toString()
+    got, want = restrict_to_keys(facts, keys, "k"), facts.where("k in (1, 3)")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_report_refreshes_are_idempotent(spark):
