@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, jaccard_join, language, licenses, ngram_model, packing, private_data, urls, vectors
+from strata.llm import (decontaminate, jaccard_join, language, licenses, ngram_model, packing, passages, private_data, urls,
+                        vectors)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -94,6 +95,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard_join.join_near_documents(_table(spark, tables_dir, "documents"), jaccard_join.Likeness(words=3, percent=90))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.98 or more."""
     return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
