@@ -8,6 +8,8 @@ those whose signatures differ too much. Proposed pairs are joined to neighbourho
 Sets of a neighbourhood are much alike. Each is described by its differences from what
 most of them hold, and the overlap of two sets follows exactly from the overlap of
 their differences. Neighbourhoods and index lists of any size are split into bounded cells.
+A large neighbourhood is first compared within its cells, which joins most of it; then only
+sets outside its largest group are compared with the rest.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from strata.llm.groups import Forest, by_cell, cells, components, pairs, stored,
 from strata.llm.words import SPACED, Words, chunks, mix, run_hash
 
 
+CELL = 1000  # sets of up to a thousand shingles or so that are compared at once
+
+
 @dataclass(frozen=True)
 class Likeness:
     """Sets of runs of ``words`` words link from ``percent`` of intersection over union.
@@ -160,6 +165,34 @@ def _intersections(shingles: np.ndarray, n: np.ndarray, columns: int = 4096) ->
     return common
 
 
+def _blocks(sets: DataFrame) -> DataFrame:
+    """Deal each neighbourhood to cells of bounded weight, every set to one."""
+    sizes = sets.groupBy("component").agg(F.ceil(F.sum("weight") / CELL).alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks"))
+    return sets.join(sizes, "component").select("set_id", F.xxhash64("component", own).alias("cell"), F.lit(None).cast("boolean").alias("side"))
+
+
+def _cells_apart(sets: DataFrame) -> DataFrame:
+    """Cells in which all pairs of a neighbourhood meet but those within its largest group of ``joined`` sets.
+
+    These are linked already. So a neighbourhood that is one group needs no cell, and
+    sets of a large group go only to the few cells of those outside it."""
+    parts = sets.groupBy("component", "joined").agg(F.sum("weight").alias("weight"))
+    sizes = (parts.groupBy("component").agg(F.max_by("joined", F.struct("weight", "joined")).alias("largest"),
+                                            F.max("weight").alias("inside"), F.sum("weight").alias("all"), F.count("*").alias("parts"))
+             .where("parts > 1")
+             .select("component", "largest", F.ceil(F.col("inside") / CELL).alias("inner"),
+                     F.greatest(F.ceil((F.col("all") - F.col("inside")) / CELL), F.lit(1)).alias("outer")))
+    # Blocks of the sets outside are numbered from 0, those of the largest group follow.
+    within = F.col("joined") == F.col("largest")
+    place = F.xxhash64("set_id", F.lit(2))
+    own = F.when(within, F.col("outer") + F.pmod(place, F.col("inner"))).otherwise(F.pmod(place, F.col("outer")))
+    last = F.when(within, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    return (sets.join(sizes, "component").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .select("set_id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+                    F.when(F.col("own") != F.col("other"), F.col("own") > F.col("other")).alias("side")))
+
+
 def join_near_documents(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """Each document with its ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     that links reach from it (itself without links).
@@ -179,23 +212,26 @@ def join_near_documents(documents: DataFrame, like: Likeness = Likeness()) -> Da
     links = "a long, b long"
     near = components(by_cell(cells(index, "shingle", "set_id", F.lit(1), 2000)).mapInArrow(_propose(like), links))
 
-    # Only texts of proposed sets are read again, one for each set, with the cells that it goes to.
-    near = sets.select("set_id", "n_shingles", "text_of").join(near.withColumnRenamed("node", "set_id"), "set_id")
-    dealt = (cells(near, "component", "set_id", 1 + F.col("n_shingles") / 1000, 1000).groupBy("set_id", "text_of")
-             .agg(F.collect_list(F.struct("cell", "side")).alias("cells")))
+    # Only texts of proposed sets are read again, one for each set.
+    near = sets.select("set_id", "text_of").join(near.withColumnRenamed("node", "set_id"), "set_id")
 
     def sets_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             hashes, first = shingle_sets(part.column("text"), like.words)
             shingles = pa.ListArray.from_arrays(pa.array(first, pa.int32()), hashes.view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array(np.diff(first)), shingles, part.column("cells")],
-                                             names=["set_id", "n_shingles", "shingles", "cells"])
+            yield pa.RecordBatch.from_arrays([part.column("set_id"), part.column("component"), pa.array(np.diff(first)), shingles],
+                                             names=["set_id", "component", "n_shingles", "shingles"])
 
     same_text = F.col("doc_id").eqNullSafe(F.col("text_of.doc_id")) & (F.col("text_hash") == F.col("text_of.text_hash"))
-    again = (texts.join(dealt, same_text).select("text", "set_id", "cells")
-             .mapInArrow(sets_again, "set_id long, n_shingles long, shingles array<long>, cells array<struct<cell:long,side:boolean>>")
-             .select("set_id", "n_shingles", "shingles", F.inline("cells")))
-    joined = components(by_cell(again).mapInArrow(_link(like), links)).withColumnRenamed("node", "set_id")
+    again = stored(texts.join(near, same_text).select("text", "set_id", "component")
+                   .mapInArrow(sets_again, "set_id long, component long, n_shingles long, shingles array<long>"))
+    compared = ["set_id", "n_shingles", "shingles", "cell", "side"]
+    weighed = again.select("set_id", "component", (1 + F.col("n_shingles") / 1000).alias("weight"))
+    inner = stored(by_cell(again.join(_blocks(weighed), "set_id").select(compared)).mapInArrow(_link(like), links))
+    found = components(inner).withColumnRenamed("node", "set_id").withColumnRenamed("component", "joined")
+    apart = _cells_apart(weighed.join(found, "set_id", "left").withColumn("joined", F.coalesce("joined", "set_id")))
+    outer = by_cell(again.join(apart, "set_id").select(compared)).mapInArrow(_link(like), links)
+    joined = components(inner.unionByName(outer)).withColumnRenamed("node", "set_id")
     groups = (sets.select("set_id", "doc_id").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     answers = stored(groups.join(least, "component").select("set_id", "component_id"))

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from strata.llm import jaccard_join
 from strata.llm.jaccard_join import Likeness, _intersections, join_near_documents
 from tests.llm.rows import SPACED, documents, lower
 
@@ -19,8 +20,9 @@ def components_by_hand(n, linked):
     return root
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (2, 60)])
-def test_equals_brute_force(spark, words, percent):
+@pytest.mark.parametrize("words, percent, cell", [(3, 90, 1000), (5, 80, 1000), (2, 60, 1000), (5, 80, 3), (2, 60, 4)])
+def test_equals_brute_force(spark, monkeypatch, words, percent, cell):
+    monkeypatch.setattr(jaccard_join, "CELL", cell)
     docs = documents(spark, 300, seed=words)
     rows = docs.collect()
     sets = []
