@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.time import now_utc, parse_instant
 from strata.operators.versions import latest_version
 from strata.plans.gold import build_gold
-from strata.plans.incremental import append_silver_deltas
+from strata.plans.incremental import apply_new_bronze, bronze_state, record_applied
 from strata.plans.ingest import BRONZE, load_schema
 from strata.plans.silver import build_silver
 from strata.schemas import KEYS
@@ -38,15 +38,21 @@ def bronze_inputs(lake: Lake, current_only: bool = False) -> dict[str, DataFrame
     return tables
 
 
-def build_silver_tables(lake: Lake, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def build_silver_tables(lake: Lake, bronze: dict[str, DataFrame], current_only: bool = False) -> dict[str, DataFrame]:
     """Store the four silver models (replacing earlier versions); returns the stored tables.
 
+    Tables built from every version also note which bronze rows they hold, for later
+    incremental refreshes; say so with ``current_only`` when ``bronze`` is reduced.
+
     The tables are not bucketed: gold aggregates them map-side before any
     shuffle, so a bucketed layout would save only small shuffles while every
     write of the largest silver table would pay a sort by bucket.
     """
     models = build_silver(bronze["customers"], bronze["products"], bronze["orders"], bronze["order_items"])
-    return {name: lake.replace(df, SILVER, name) for name, df in models.items()}
+    state = None if current_only else bronze_state(bronze)
+    stored = {name: lake.replace(df, SILVER, name) for name, df in models.items()}
+    record_applied(lake, state)
+    return stored
 
 
 def build_gold_tables(lake: Lake) -> dict[str, DataFrame]:
@@ -75,17 +81,15 @@ def refresh(source: Source, lake: Lake, schema: str, *, run_ts: dt.datetime | st
 
     With ``current_only`` silver and gold are built from the latest version of
     each key while bronze keeps every row. With ``incremental`` (every-version
-    silver only) stored silver tables built before this load receive just the
-    rows the load adds instead of being rebuilt; missing tables are built in
-    full. Returns (layer, table_name, row_count) for the eleven tables.
+    silver only) stored silver tables receive just the rows that bronze rows
+    loaded since their last refresh add; they are rebuilt in full when they are
+    missing, were built with ``current_only`` or were left by a stopped refresh. Returns (layer, table_name, row_count) for the eleven tables.
     """
     run_ts = parse_instant(run_ts) if run_ts is not None else now_utc()
     lake.create_layers()
     load_schema(source, lake, schema, run_ts=run_ts, target_name=target_name).collect()
-    if incremental and not current_only and all(lake.exists(SILVER, t) for t in SILVER_TABLES):
-        append_silver_deltas(lake, bronze_inputs(lake), run_ts)
-    else:
-        build_silver_tables(lake, bronze_inputs(lake, current_only))
+    if not (incremental and not current_only and apply_new_bronze(lake, bronze_inputs(lake))):
+        build_silver_tables(lake, bronze_inputs(lake, current_only), current_only)
     build_gold_tables(lake)
     tables = ([(BRONZE, t) for t in BRONZE_TABLES] + [(SILVER, t) for t in SILVER_TABLES]
               + [(GOLD, t) for t in GOLD_TABLES])

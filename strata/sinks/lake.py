@@ -254,6 +254,15 @@ class Lake:
         self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} SET LOCATION {_sql_string(path)}")
         self.spark.catalog.refreshTable(f"{self.catalog}.{self.namespace(layer)}.{table.lower()}")
 
+    def set_property(self, layer: str, table: str, key: str, value: str) -> None:
+        """Keep a short text with a table; it is lost when the table is replaced."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} SET TBLPROPERTIES ({_sql_string(key)} = {_sql_string(value)})")
+
+    def get_property(self, layer: str, table: str, key: str) -> str:
+        """A text kept with a table, or an empty one."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, table)}").where(F.col("key") == key).collect()
+        return rows[0]["value"] if rows else ""
+
     def add_columns(self, layer: str, table: str, fields) -> None:
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} ADD COLUMNS ({cols})")

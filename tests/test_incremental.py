@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from strata.jobs.common import SOURCE_PREFIX, SOURCE_SCHEMA_NAME, fresh_lake, stage_bronze, tables
-from strata.plans.ingest import strip_prefix
+from strata.plans.incremental import apply_new_bronze, record_applied
+from strata.plans.ingest import load_schema, strip_prefix
 from strata.plans.pipeline import BRONZE_TABLES, SILVER, SILVER_TABLES, bronze_inputs, build_silver_tables, refresh
 from strata.plans.silver import build_silver
 from tests.conftest import data_dir
@@ -31,8 +32,6 @@ def test_incremental_refresh_equals_rebuild(spark, folder):
 
 
 def test_incremental_refresh_twice_appends_nothing_more(spark):
-    from strata.plans.incremental import append_silver_deltas
-
     lake = fresh_lake(spark)
     src = tables(spark, data_dir("sf0.001"))
     stage_bronze(lake, src, BRONZE_TABLES)
@@ -40,33 +39,61 @@ def test_incremental_refresh_twice_appends_nothing_more(spark):
     run = "2025-07-01 02:00:00"
     refresh(src, lake, SOURCE_SCHEMA_NAME, run_ts=run, incremental=True, target_name=strip_prefix(SOURCE_PREFIX))
     before = {name: lake.read(SILVER, name).count() for name in SILVER_TABLES}
-    again = append_silver_deltas(lake, bronze_inputs(lake), run)
-    assert set(again.values()) == {0}
+    assert apply_new_bronze(lake, bronze_inputs(lake))
     assert {name: lake.read(SILVER, name).count() for name in SILVER_TABLES} == before
 
 
-def test_rerun_after_a_stop_between_append_and_log(spark):
-    """A refresh that appended a delta but stopped before logging it is not appended twice."""
-    from strata.functions.time import parse_instant
-    from strata.plans.incremental import REFRESH_LOG, append_silver_deltas, silver_deltas
-    from strata.plans.ingest import load_schema
-
+def test_rerun_after_a_stop_between_appends(spark):
+    """What a refresh appended before it stopped is not there twice after the next one."""
     lake = fresh_lake(spark)
     src = tables(spark, data_dir("sf0.001"))
     stage_bronze(lake, src, BRONZE_TABLES)
     build_silver_tables(lake, bronze_inputs(lake))
-    run = "2025-07-01 02:00:00"
-    load_schema(src, lake, SOURCE_SCHEMA_NAME, run_ts=run, target_name=strip_prefix(SOURCE_PREFIX)).collect()
-    stored = {n: lake.read(SILVER, n) for n in SILVER_TABLES}
-    delta = silver_deltas(bronze_inputs(lake), stored, run)["silver_orders"].checkpoint(eager=True)
-    before, size = lake.read(SILVER, "silver_orders").count(), delta.count()
-    # what a stopped run leaves behind: a pending entry and the append, no done entry
-    entry = spark.createDataFrame([("silver_orders", parse_instant(run), "pending", size, before)],
-                                  "table_name string, run_ts timestamp, status string, rows bigint, rows_before bigint")
-    lake.create_as_select(entry, SILVER, REFRESH_LOG)
-    lake.append(delta, SILVER, "silver_orders")
-    append_silver_deltas(lake, bronze_inputs(lake), run)
+    load_schema(src, lake, SOURCE_SCHEMA_NAME, run_ts="2025-07-01 02:00:00", target_name=strip_prefix(SOURCE_PREFIX)).collect()
+    real, calls = lake.append, []
+
+    def stop_at_third(df, layer, table):
+        calls.append(table)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        real(df, layer, table)
+
+    lake.append = stop_at_third
+    with pytest.raises(RuntimeError, match="stopped"):
+        apply_new_bronze(lake, bronze_inputs(lake))
+    lake.append = real
+    refresh(src, lake, SOURCE_SCHEMA_NAME, run_ts="2025-07-02 02:00:00", incremental=True, target_name=strip_prefix(SOURCE_PREFIX))
+    assert equals_rebuild(lake)
+
+
+def equals_rebuild(lake):
     b = bronze_inputs(lake)
     full = build_silver(b["customers"], b["products"], b["orders"], b["order_items"])
-    for name in SILVER_TABLES:
-        assert same(lake.read(SILVER, name), full[name]), name
+    return [name for name in SILVER_TABLES if not same(lake.read(SILVER, name), full[name])] == []
+
+
+def test_rows_loaded_outside_the_refresh_reach_silver(spark):
+    lake = fresh_lake(spark)
+    src = tables(spark, data_dir("sf0.001"))
+    stage_bronze(lake, src, BRONZE_TABLES)
+    build_silver_tables(lake, bronze_inputs(lake))
+    before = lake.read(SILVER, "silver_orders").count()
+    load_schema(src, lake, SOURCE_SCHEMA_NAME, run_ts="2025-07-01 02:00:00", target_name=strip_prefix(SOURCE_PREFIX)).collect()
+    assert apply_new_bronze(lake, bronze_inputs(lake))
+    assert lake.read(SILVER, "silver_orders").count() > before and equals_rebuild(lake)
+    # A row that arrives with an old stamp, and a refresh that stopped half-way, call for a rebuild.
+    record_applied(lake, None)
+    assert not apply_new_bronze(lake, bronze_inputs(lake))
+    build_silver_tables(lake, bronze_inputs(lake))
+    lake.append(lake.read("bronze", "orders").limit(1), "bronze", "orders")
+    assert not apply_new_bronze(lake, bronze_inputs(lake))
+
+
+def test_incremental_refresh_after_one_of_current_versions(spark):
+    lake = fresh_lake(spark)
+    src = tables(spark, data_dir("sf0.001"))
+    stage_bronze(lake, src, BRONZE_TABLES)
+    for run, current in (("2025-07-01 02:00:00", True), ("2025-07-02 02:00:00", False)):
+        refresh(src, lake, SOURCE_SCHEMA_NAME, run_ts=run, current_only=current, incremental=not current,
+                target_name=strip_prefix(SOURCE_PREFIX))
+    assert equals_rebuild(lake)
