@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from strata.functions.time import instant_literal, wall_time_literal
 from strata.schemas import AUDIT_COLUMNS
@@ -15,10 +15,15 @@ from strata.schemas import AUDIT_COLUMNS
 def strict_cast(c: Column, name: str, dtype) -> Column:
     """Cast that fails the job on a value that does not convert exactly, whatever the
     session's ANSI setting: try_cast gives NULL on failure, and a NULL from a
-    non-NULL input raises."""
+    non-NULL input raises. So does a number that lost digits or a date that lost its time."""
     target = dtype.simpleString()
     converted = c.try_cast(dtype)
-    return F.when(c.isNotNull() & converted.isNull(),
+    changed = converted.isNull()
+    exact = ("decimal(38,18)" if isinstance(dtype, (IntegralType, DecimalType))
+             else "timestamp_ntz" if isinstance(dtype, DateType) else None)
+    if exact:
+        changed = changed | F.coalesce(c.try_cast(exact) != converted.try_cast(exact), F.lit(False))
+    return F.when(c.isNotNull() & changed,
                   F.raise_error(F.concat(F.lit(f"cannot convert {name} to {target}: "), c.cast("string")))
                   ).otherwise(converted).cast(dtype)
 

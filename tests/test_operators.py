@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+
 from strata.operators import quality
 from strata.operators.conform import conform_to_schema
 from strata.operators.versions import compact_versions, latest_version, load_freshness, version_intervals
@@ -93,3 +95,17 @@ def test_silver_rejects_first_reason(spark):
                    ("products", 5, "price_not_positive"), ("orders", 8, "amount_not_positive"),
                    ("orders", 9, "customer_unmatched"), ("order_items", 20, "quantity_not_positive"),
                    ("order_items", 21, "order_unmatched"), ("order_items", 22, "product_unmatched")}
+
+
+@pytest.mark.parametrize("value, target, exact", [
+    ("'12.345'", "decimal(10,2)", False), ("'12.340'", "decimal(10,2)", True), ("4.7D", "int", False), ("4D", "int", True),
+    ("'2024-05-01 10:30:00'", "date", False), ("'2024-05-01'", "date", True), ("12.35D", "decimal(10,2)", True),
+    ("9223372036854775807", "bigint", True), ("CAST(NULL AS STRING)", "int", True)])
+def test_conform_accepts_only_exact_values(spark, value, target, exact):
+    schema = spark.sql(f"SELECT CAST(NULL AS {target}) AS v").schema
+    conformed = conform_to_schema(spark.sql(f"SELECT {value} AS v"), schema, "2025-07-01 02:00:00")
+    if exact:
+        assert conformed.count() == len(conformed.collect()) == 1
+    else:
+        with pytest.raises(Exception, match="cannot convert v"):
+            conformed.collect()
