@@ -84,10 +84,10 @@ def pairs(table: pa.Table, most: int = 500_000) -> Iterator[tuple[np.ndarray, np
 
 
 class Forest:
-    """Joins rows and keeps one link for each join, so links never outnumber rows."""
+    """Joins rows to trees and links every row to one of its tree, so links never outnumber rows."""
 
     def __init__(self, n: int):
-        self.root, self.links = np.arange(n), []
+        self.root = np.arange(n)
 
     def join(self, a: np.ndarray, b: np.ndarray) -> None:
         while len(a):
@@ -99,26 +99,36 @@ class Forest:
             low, high = np.minimum(x, y), np.maximum(x, y)
             _, first = np.unique(high, return_index=True)  # each tree is hung below one other at a time
             self.root[high[first]] = low[first]
-            self.links.append((a[first], b[first]))
             while (self.root != self.root[self.root]).any():
                 self.root = self.root[self.root]
 
     def edges(self, names: np.ndarray) -> pa.RecordBatch:
-        a = np.concatenate([x for x, _ in self.links]) if self.links else np.empty(0, np.int64)
-        b = np.concatenate([x for _, x in self.links]) if self.links else np.empty(0, np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(names[a]), pa.array(names[b])], names=["a", "b"])
+        """Each joined row's name with the smallest name of its tree, which keeps chains short."""
+        least = names.copy()
+        np.minimum.at(least, self.root, names)
+        b = least[self.root]
+        joined = names != b
+        return pa.RecordBatch.from_arrays([pa.array(names[joined]), pa.array(b[joined])], names=["a", "b"])
+
+
+def _finished(tied: DataFrame) -> bool:
+    """Whether each ``a`` is tied to one ``b`` only and no ``b`` to a smaller node."""
+    ends = tied.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("upward")),
+                                         F.struct(F.col("b").alias("node"), F.lit(0).alias("upward")))).alias("e"))
+    open_nodes = ends.groupBy("e.node").agg(F.sum("e.upward").alias("upward"), F.count("*").alias("ties"))
+    return open_nodes.where("upward > 0 and ties > 1").count() == 0
 
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node in ``edges`` (``a``, ``b`` long).
 
-    Alternates two steps until nothing changes: neighbours larger than a node are tied to
-    its smallest neighbour, then smaller ones. Each round is written to the shared folder,
-    and the number of rounds grows with the logarithm of the longest chain.
+    Alternates two steps until every node is tied to the smallest of its component alone:
+    neighbours larger than a node are tied to its smallest neighbour, then smaller ones.
+    Each round is written to the shared folder, and the number of rounds grows with the
+    logarithm of the longest chain.
     """
     tied = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    while not _finished(tied):
         both = tied.unionByName(tied.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -126,9 +136,5 @@ def components(edges: DataFrame) -> DataFrame:
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
                                                                  F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
         tied = stored(small.select("e.a", "e.b").where("a <> b").distinct())
-        now = tied.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = tied.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return tied.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
