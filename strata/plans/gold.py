@@ -179,11 +179,14 @@ def gold_daily_sales_summary(silver_orders_df: DataFrame) -> DataFrame:
 
 
 def daily_totals_from_bronze(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per order_date (order_count, amount_sum) of silver_orders(orders, customers), each
-    valid order weighted by its number of matching customer rows instead of repeated."""
-    weighted = orders.where(F.col("amount") > 0).join(_customer_row_counts(customers), "customer_id", "inner")
-    return weighted.groupBy("order_date").agg(
-        F.sum(F.when(F.col("order_id").isNotNull(), F.col("copies")).otherwise(F.lit(0))).alias("order_count"),
+    """Per order_date (order_count, amount_sum) of silver_orders(orders, customers).
+
+    Orders are summed by customer and date before they meet the customer's number of
+    rows, so a customer with very many orders sends one row per date to the join."""
+    per_customer = orders.where(F.col("amount") > 0).groupBy("customer_id", "order_date").agg(
+        F.count("order_id").alias("orders"), F.sum("amount").alias("amount"))
+    return per_customer.join(_customer_row_counts(customers), "customer_id", "inner").groupBy("order_date").agg(
+        F.sum(F.col("orders") * F.col("copies")).alias("order_count"),
         F.sum(F.col("amount") * F.col("copies")).alias("amount_sum"),
     )
 

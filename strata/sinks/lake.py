@@ -78,7 +78,7 @@ class Lake:
     # ---- namespaces ----------------------------------------------------------
 
     def namespace_exists(self, layer: str) -> bool:
-        return self.spark.catalog.databaseExists(f"{self.catalog}.{self.namespace(layer)}")
+        return self.spark.catalog.databaseExists(f"{_quote(self.catalog)}.{_quote(self.namespace(layer))}")
 
     def create_namespace(self, layer: str, location: str | None = None) -> bool:
         """Create a layer's namespace unless it exists; True when it was created.
@@ -115,7 +115,7 @@ class Lake:
     # ---- tables ------------------------------------------------------------
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.catalog}.{self.namespace(layer)}.{table.lower()}")
+        return self.spark.catalog.tableExists(self.qualified(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.table(self.qualified(layer, table))
@@ -123,7 +123,7 @@ class Lake:
     def refresh(self, layer: str, table: str) -> None:
         """Drop cached metadata and file listings of a table written by another session
         (a streaming query writes through its own cloned session)."""
-        self.spark.catalog.refreshTable(f"{self.catalog}.{self.namespace(layer)}.{table.lower()}")
+        self.spark.catalog.refreshTable(self.qualified(layer, table))
 
     def location(self, layer: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}").collect()
@@ -146,7 +146,7 @@ class Lake:
             raise TableExistsError(f"table {layer}.{table} already exists")
         options = {"path": location.rstrip("/")} if location else {}
         self.spark.catalog.createTable(
-            f"{self.catalog}.{self.namespace(layer)}.{table.lower()}", source="parquet", schema=schema, **options
+            self.qualified(layer, table), source="parquet", schema=schema, **options
         )
         return True
 
@@ -172,7 +172,11 @@ class Lake:
                          bucket_by: tuple[int, str] | None = None) -> DataFrame:
         """Store a query result as a table and return the stored table.
 
-        Without ``replace`` an existing table makes this fail and keeps its rows.
+        Without ``replace`` an existing table makes this fail and keeps its rows. With it
+        the rows are first written in full to a folder of their own and only then take the
+        table's name, so a failed write leaves the earlier table as it was. The folder
+        of a version that was itself a replacement stays after the next one, for
+        readers that still use it.
         With ``partition_by``, rows are first range-partitioned on the partition
         columns (then ``cluster_by``), so each task writes a few neighbouring
         partitions instead of every task writing a file into every partition; a
@@ -181,16 +185,30 @@ class Lake:
         so later joins and aggregations on it need no shuffle of this table.
         """
         self.create_namespace(layer)
-        if not replace and self.exists(layer, table):
+        existing = self.exists(layer, table)
+        if existing and not replace:
             raise TableExistsError(f"table {layer}.{table} already exists")
         if partition_by:
             df = df.repartitionByRange(*partition_by, *(cluster_by or []))
-        writer = df.write.format("parquet").mode("overwrite" if replace else "errorifexists")
+        writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
             writer = writer.bucketBy(bucket_by[0], bucket_by[1])
-        writer.saveAsTable(self.qualified(layer, table))
+        if not existing:
+            writer.saveAsTable(self.qualified(layer, table))
+            return self.read(layer, table)
+        version = f"{table}_{uuid.uuid4().hex}"
+        path = f"{self.namespace_location(layer)}/{version.lower()}"
+        try:
+            writer.option("path", path).saveAsTable(self.qualified(layer, version))
+        except Exception:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, version)}")
+            raise
+        self.spark.sql(f"DROP TABLE {self.qualified(layer, table)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, version)} RENAME TO "
+                       f"{_quote(self.namespace(layer))}.{_quote(table.lower())}")
+        self.refresh(layer, table)
         return self.read(layer, table)
 
     def replace(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
@@ -203,7 +221,7 @@ class Lake:
         """Make a table known again from its files, e.g. after a restart with a fresh
         catalog. The files are kept; partitions are recovered when there are any."""
         self.create_namespace(layer)
-        name = f"{self.catalog}.{self.namespace(layer)}.{table.lower()}"
+        name = self.qualified(layer, table)
         self.spark.catalog.createTable(name, path=path.rstrip("/"), source="parquet")
         if self.spark.sql(f"DESCRIBE TABLE {self.qualified(layer, table)}").where(
                 F.col("col_name") == "# Partition Information").limit(1).count():
@@ -252,7 +270,7 @@ class Lake:
     def set_location(self, layer: str, table: str, path: str) -> None:
         """Point a table at another folder in one catalog update."""
         self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} SET LOCATION {_sql_string(path)}")
-        self.spark.catalog.refreshTable(f"{self.catalog}.{self.namespace(layer)}.{table.lower()}")
+        self.spark.catalog.refreshTable(self.qualified(layer, table))
 
     def set_property(self, layer: str, table: str, key: str, value: str) -> None:
         """Keep a short text with a table; it is lost when the table is replaced."""
@@ -266,7 +284,7 @@ class Lake:
     def add_columns(self, layer: str, table: str, fields) -> None:
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} ADD COLUMNS ({cols})")
-        self.spark.catalog.refreshTable(f"{self.catalog}.{self.namespace(layer)}.{table.lower()}")
+        self.spark.catalog.refreshTable(self.qualified(layer, table))
 
     # ---- listings --------------------------------------------------------------
 
@@ -288,7 +306,7 @@ class Lake:
         """Namespaces of the lake's catalog as logical names (lower case)."""
         names = self.layers()
         if include_default and "default" not in names and self.spark.catalog.databaseExists(
-                f"{self.catalog}.default"):
+                f"{_quote(self.catalog)}.default"):
             names = ["default"] + names
         return self.spark.createDataFrame([(n,) for n in names], "namespace string")
 

@@ -43,6 +43,30 @@ def test_create_only_refuses_existing(spark):
     assert lake.read("gold", "t").count() == 2
 
 
+@pytest.mark.parametrize("partition_by", [None, ["part"]])
+def test_failed_replace_keeps_the_earlier_rows(spark, partition_by):
+    lake = Lake.isolated(spark)
+    rows = spark.range(6).withColumn("part", F.col("id") % 2)
+    for n in (6, 4, 5):  # the first version, then replacements of a first and of a later one
+        lake.replace(rows.where(F.col("id") < n), "gold", "report", partition_by=partition_by)
+        assert lake.read("gold", "report").count() == n
+        with pytest.raises(Exception, match="made to fail"):
+            lake.replace(rows.withColumn("id", F.when(F.col("id") > 2, F.raise_error(F.lit("made to fail")).cast("long"))
+                                         .otherwise(F.col("id"))), "gold", "report", partition_by=partition_by)
+        assert lake.read("gold", "report").count() == n
+    assert [r.table_name for r in lake.list_tables("gold").collect()] == ["report"]
+
+
+def test_table_names_are_quoted(spark):
+    lake = Lake.isolated(spark)
+    assert not lake.exists("bronze", "order-items")
+    for name in ("2024", "order", "1e5"):
+        lake.create_empty("bronze", name, spark.range(1).schema)
+        lake.append(spark.range(3), "bronze", name)
+        lake.replace(spark.range(4), "bronze", name)
+        assert lake.exists("bronze", name) and lake.read("bronze", name).count() == 4
+
+
 def test_append_evolving_refuses_type_change_without_writing(spark):
     lake = Lake.isolated(spark)
     lake.create_as_select(spark.createDataFrame([(1, "a")], "id bigint, v string"), "bronze", "t")

@@ -77,3 +77,17 @@ def test_gold_from_stored_silver_shuffles_only_aggregates(spark):
                     assert "partial_" in lines[i + 1] or "HashAggregate" in lines[i + 1], (name, line)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_daily_sales_sums_a_hot_customer_before_the_join(spark):
+    from strata.plans.gold import daily_totals_from_bronze
+
+    orders = spark.sql("""SELECT id AS order_id, IF(id < 900, 1, id) AS customer_id, CAST(2 AS decimal(10,2)) AS amount,
+                                 IF(id % 3 = 0, NULL, DATE'2024-01-01') AS order_date FROM range(1000)""")
+    customers = spark.createDataFrame([(1,), (1,), (950,), (None,)], "customer_id bigint")
+    totals = daily_totals_from_bronze(orders, customers)
+    assert {(str(r.order_date), r.order_count, int(r.amount_sum)) for r in totals.collect()} == {
+        ("None", 600, 1200), ("2024-01-01", 1201, 2402)}
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.index("Join Inner"):]
+    assert "Aggregate [customer_id" in below_join and "order_date" in below_join.split("Aggregate [customer_id")[1].split("]")[0]
