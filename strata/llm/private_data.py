@@ -12,13 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PART = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# How long the account numbers of each country are, without spaces.
+_ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in _ACCOUNTS.items())
 SPAN = "array<struct<begin:int,rank:int,end:int,kind:string,score:double>>"
 
 
 @dataclass(frozen=True)
 class Kind:
     """``pattern`` finds maximal spans without backtracking; it starts only where no
-    longer match can begin, so long runs of letters or digits cost linear time."""
+    longer match can begin, so long runs of letters or digits cost linear time. With
+    ``head``, the first group is the span, and the pattern itself takes only so many
+    characters: another span may begin right after them."""
 
     name: str
     pattern: str
@@ -26,6 +37,7 @@ class Kind:
     score: float
     context: str = ""  # words just before a span that make it likelier
     base: bool = True
+    head: int = 0
 
 
 # Patterns in the order in which spans that begin together are listed.
@@ -36,8 +48,8 @@ KINDS = (
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])", "", 0.8,
          "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", 0.8,
-         "iban|account|bank|transfer", base=False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_ACCOUNT})(?![A-Za-z0-9])))[A-Z0-9]{{4}}", "", 0.8,
+         "iban|account|bank|transfer", base=False, head=4),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "-", 0.3,
          r"\bssn\b|social security", base=False),
 )
@@ -83,7 +95,7 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 def _spans(text: Column, rank: int, kind: Kind, threshold: float) -> Column:
     """Spans of one kind. The texts between matches give the places of the matches."""
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
     between = F.transform(F.split(text, kind.pattern, -1), F.length)
     pairs = F.filter(F.arrays_zip(between.alias("gap"), found.alias("value")), lambda x: x["value"].isNotNull())
 
@@ -95,7 +107,7 @@ def _spans(text: Column, rank: int, kind: Kind, threshold: float) -> Column:
         span = F.struct(begin.alias("begin"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
                         F.least(score, F.lit(1.0)).cast("double").alias("score"))
         keep = _confirmed(kind.name, x["value"]) if kind.base else _confirmed(kind.name, x["value"]) & (score >= threshold)
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.struct((begin + kind.head if kind.head else end).alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
     placed = F.aggregate(pairs, start, place, lambda s: s["spans"])

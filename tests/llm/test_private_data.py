@@ -62,6 +62,17 @@ def test_checksums_and_context(spark):
     assert all([s.kind for s in r.private_spans] == r.want for r in got.collect())
 
 
+def test_accounts_before_capitals_and_numbers(spark):
+    """The account numbers are public examples of their format; the words around them are made up."""
+    spaced, plain, german = "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"
+    rows = [(f"{spaced} The rest", [spaced]), (f"{plain} Please pay", [plain]), (f"{spaced} BIC NWBKGB2L", [spaced]), (f"{german} 250 EUR", [german]),
+            (f"AB12 {spaced}", [spaced]), (f"AT12 {spaced}", [spaced]), (f"{german} {plain} {spaced}", [german, plain, spaced]), (f"{plain}7", [])]
+    for r in find_private_data(spark.createDataFrame(rows, "text string, want array<string>")).collect():
+        assert [r.text[s.begin : s.end] for s in r.private_spans if s.kind == "iban"] == r.want
+    masked = mask_private_data(spark.createDataFrame([(f"to {spaced} The rest",)], "text string")).first().text
+    assert masked == "to [iban] The rest"
+
+
 def test_masking(spark):
     rows = [("𝒳 mail a.b@c.de, or 10.0.0.1.", "𝒳 mail [email], or [ip]."), ("+10.20.30.4012 x", None), (None, None), ("", "")]
     got = [r.text for r in mask_private_data(spark.createDataFrame(rows, "text string, want string")).collect()]
