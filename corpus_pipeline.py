@@ -21,9 +21,15 @@ from strata.llm.queries import vocabulary_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter; name the language of those that have none given."""
-    found = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without a letter, and those without a language whose text fits no
+    language clearly; name the language of the others. Where no document has a language
+    there is nothing to learn from, and all texts with a letter stay as they are."""
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
+    return (found.where(F.col("lang").isNotNull() | ~F.col("ambiguous"))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
