@@ -33,11 +33,12 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of
-    its five-word shingles. Rows that repeat an id are kept or dropped together, and rows
-    without an id stay."""
-    copies = join_near_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group that shares four fifths of its five-word shingles: the one
+    with the smallest id, rows without an id last. Rows that repeat an id count each for itself."""
+    rows = stored(docs.withColumn("row_", F.monotonically_increasing_id()))  # written, so that each row keeps its number
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_")
+    copies = join_near_documents(rows.select(key.alias("doc_id"), "text")).where("doc_id <> component_id").select("doc_id.row_")
+    return rows.join(copies, "row_", "left_anti").select(docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

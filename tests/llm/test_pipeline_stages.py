@@ -18,3 +18,12 @@ def test_texts_that_fit_no_language_are_dropped(spark):
     assert {r.doc_id: r.lang for r in kept} == {1: "aa", 2: "bb", 3: "aa"}
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows[:2] + rows[4:], DOCUMENTS), "").collect()
     assert {r.doc_id: r.lang for r in kept} == {1: "aa", 2: "bb", 5: "cc"}
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c + " end"), (3, d), (None, a), (4, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in rows], DOCUMENTS)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted(
+        (str(i), str(t)) for i, t in [(1, a), (None, b), (2, c), (3, d), (4, None), (4, None)])
