@@ -2,8 +2,9 @@
 
 Given rules settle the addresses they fit. For the others, combinations of address
 words that go with a label are mined from labelled pages with FP-growth; rules with
-too little support or confidence, or no better than a part of them, are dropped. An
-inverted index from words to rules finds the rules whose words an address all has.
+too few pages or too little confidence, or no better than a part of them, are dropped.
+Rules stay in a table, each under its rarest word, so an address meets only rules that
+share a rare word with it, however many rules there are.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.groups import stored
+
 ALLOW, BLOCK = "allow", "block"
 _LABEL = "="  # marks the label among the words of a page
 
@@ -49,30 +52,38 @@ def _words(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda x: ~x.isin("host:", "path:")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> list[tuple[list[str], str, float]]:
-    """Rules ``(words, verdict, confidence)`` from pages with a ``url`` and a ``verdict``.
+def _has_all(words: str, wanted: str) -> Column:
+    return F.size(F.array_except(wanted, words)) == 0
+
+
+def mine_rules(labelled: DataFrame, min_pages: int = 10, min_confidence: float = 0.8) -> DataFrame:
+    """Rules ``words``, ``verdict`` and ``confidence`` from pages with a ``url`` and a
+    ``verdict``, and ``key``, the word of each rule that the fewest rules have.
 
-    Every rule holds in at least ``min_support`` of the pages, so there are few of them
-    whatever the number of pages. Rules that a part of their words already gives with
-    the same confidence are dropped. Without labelled pages there are no rules.
+    Every rule holds in at least ``min_pages`` pages, whatever their number, so a small
+    site among many gets its own. Rules that a part of their words already gives with the
+    same confidence are dropped. With fewer labelled pages there are no rules.
     """
-    baskets = labelled.where(F.col("verdict").isNotNull()).select(
-        F.concat(_words(*address_parts()), F.array(F.concat(F.lit(_LABEL), "verdict"))).alias("items"))
-    if baskets.isEmpty():
-        return []
-    mined = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
-    found = (mined.where(F.col("consequent")[0].startswith(_LABEL)).where(~F.exists("antecedent", lambda x: x.startswith(_LABEL)))
-             .select(F.array_sort("antecedent").alias("words"), F.substring(F.col("consequent")[0], 2, 99).alias("verdict"), "confidence")
-             .collect())
-    kept: list[tuple[list[str], str, float]] = []
-    for words, verdict, confidence in sorted(found, key=lambda r: (len(r[0]), r[0], r[1])):
-        if not any(v == verdict and c >= confidence and set(w) <= set(words) for w, v, c in kept):
-            kept.append((words, verdict, confidence))
-    return kept
+    baskets = stored(labelled.where(F.col("verdict").isNotNull()).select(
+        F.concat(_words(*address_parts()), F.array(F.concat(F.lit(_LABEL), "verdict"))).alias("items")))
+    pages = baskets.count()
+    if pages < min_pages:
+        return labelled.sparkSession.createDataFrame([], "words array<string>, verdict string, confidence double, key string")
+    # The share is rounded up to whole pages again, so half a page less gives just min_pages.
+    mined = FPGrowth(minSupport=(min_pages - 0.5) / pages, minConfidence=min_confidence).fit(baskets).associationRules
+    rules = stored(mined.where(F.col("consequent")[0].startswith(_LABEL)).where(~F.exists("antecedent", lambda x: x.startswith(_LABEL)))
+                   .select(F.array_sort("antecedent").alias("words"), F.expr("substring(consequent[0], 2)").alias("verdict"), "confidence"))
+    each = rules.withColumn("key", F.explode("words"))
+    held = each.groupBy("key").agg(F.count("*").alias("n"))
+    keyed = stored(each.join(held, "key").groupBy("words", "verdict", "confidence").agg(F.min_by("key", F.struct("n", "key")).alias("key")))
+    part = keyed.select("key", "verdict", F.col("words").alias("fewer"), F.col("confidence").alias("sure"))
+    needless = (each.join(part, ["key", "verdict"]).where(F.col("sure") >= F.col("confidence"))
+                .where(F.size("fewer") < F.size("words")).where(_has_all("words", "fewer")).select("words", "verdict").distinct())
+    return stored(keyed.join(needless, ["words", "verdict"], "left_anti").select("words", "verdict", "confidence", "key"))
 
 
 def judge_pages(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame,
-                min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
+                min_pages: int = 10, min_confidence: float = 0.8) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``confidence`` to ``pages``.
 
     ``rules`` come first; then the mined rule with the highest confidence decides, a tie
@@ -84,18 +95,13 @@ def judge_pages(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str
     rule, given = fitting_rule(rules, F.col("host"), F.col("path"))
     judged = (pages.withColumns({"host": host, "path": path}).withColumn("rule", rule).withColumn("verdict", given)
               .withColumn("confidence", F.when(F.col("rule").isNotNull(), 1.0)))
-    mined = mine_rules(labelled, min_support, min_confidence)
-    index = [(word, number, len(words), verdict, confidence)
-             for number, (words, verdict, confidence) in enumerate(mined) for word in words]
-    index = spark.createDataFrame(index, "word string, number int, size int, says string, sure double")
+    mined = mine_rules(labelled, min_pages, min_confidence).select(
+        "key", F.col("words").alias("wanted"), F.col("verdict").alias("says"), F.col("confidence").alias("sure"))
     own = judged.columns
     open_words = F.when(F.col("rule").isNull(), _words(F.col("host"), F.col("path")))
-    matched = (judged.withColumn("page_", F.monotonically_increasing_id()).withColumn("row_", F.struct(*own))
-               .select("page_", "row_", F.explode_outer(open_words).alias("word")).join(index, "word", "left")
-               .groupBy("page_", "number", "size", "says", "sure")
-               .agg(F.first("row_").alias("row_"), F.count("*").alias("n")))
-    whole = F.when(F.col("n") == F.col("size"), F.struct("sure", "says"))
-    best = matched.groupBy("page_").agg(F.first("row_").alias("row_"), F.max(whole).alias("best"))
+    matched = (judged.withColumn("page_", F.monotonically_increasing_id()).withColumn("row_", F.struct(*own)).withColumn("words_", open_words)
+               .select("page_", "row_", "words_", F.explode_outer("words_").alias("key")).join(mined, "key", "left"))
+    best = matched.groupBy("page_").agg(F.first("row_").alias("row_"), F.max(F.when(_has_all("words_", "wanted"), F.struct("sure", "says"))).alias("best"))
     return best.select(*[F.col(f"row_.{c}").alias(c) for c in own if c not in ("verdict", "confidence")],
                        F.coalesce("row_.verdict", "best.says", F.lit(ALLOW)).alias("verdict"),
                        F.coalesce("row_.confidence", "best.sure").alias("confidence"))

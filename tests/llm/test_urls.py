@@ -25,8 +25,17 @@ def test_mined_rules(spark):
     rows = [(f"http://{draw.choice(['www', 'm'])}.{name}.com/{draw.choice(['en', 'de'])}/{i}", "block" if name == "cheap-pills" else "allow")
             for i in range(200) for name in ("cheap-pills", "news")]
     labelled = spark.createDataFrame(rows + [("http://x.com/", None)], "url string, verdict string")
-    rules = mine_rules(labelled)
+    rules = [(r.words, r.verdict, r.confidence) for r in mine_rules(labelled).collect()]
     assert (["host:cheap-pills"], "block", 1.0) in rules and all(c >= 0.8 for _, _, c in rules)
     pages = spark.createDataFrame([("http://cheap-pills.net/new",), ("http://news.com/en",), ("http://other.net",)], "url string")
     assert {r.url: r.verdict for r in judge_pages(spark, pages, [], labelled).collect()} == {
         "http://cheap-pills.net/new": "block", "http://news.com/en": "allow", "http://other.net": "allow"}
+
+
+def test_small_site_among_many_pages_gets_its_rule(spark):
+    """Sites and labels are made up."""
+    rows = [(f"http://site{'abcdefghij'[i % 10]}.com/en/{i}", "allow") for i in range(5000)] + [(f"http://bad.com/en/{i}", "block") for i in range(12)]
+    labelled = spark.createDataFrame(rows, "url string, verdict string")
+    pages = spark.createDataFrame([("http://bad.com/new",), ("http://sitea.com/new",)], "url string")
+    assert {r.url: r.verdict for r in judge_pages(spark, pages, [], labelled).collect()} == {"http://bad.com/new": "block", "http://sitea.com/new": "allow"}
+    assert [r.words for r in mine_rules(labelled).where("verdict = 'block'").collect()] == [["host:bad"]]
