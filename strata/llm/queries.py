@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (decontaminate, jaccard_join, language, licenses, ngram_model, packing, passages, private_data, urls,
-                        vectors)
+from strata.llm import (decontaminate, jaccard_join, language, lexical_search, licenses, metric_tree, ngram_model, packing, passages,
+                        private_data, urls, vectors, whitening)
+from strata.llm.integer_vectors import rounded_down
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -112,3 +113,22 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_model.score(documents, model).select(
         "doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "perplexity")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by rare and frequent terms."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 main directions of all, in standard deviations.
+    Entries are rounded down to a 64th."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", rounded_down("embedding", 64, 1_000_000).alias("vector"))
+    return whitening.whiten(vectors)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for every hundredth one.
+    Entries are rounded down to a 1024th."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", rounded_down("embedding", 1024).alias("vector"))
+    return metric_tree.highest_products(vectors, F.col("vec_id") % 100 == 0)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import zlib
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from strata.llm import queries
 from tests.conftest import data_dir
+from tests.llm import test_lexical_search, test_whitening
 from tests.llm.test_private_data import brute_force
 
 COLUMNS = {
@@ -35,6 +37,39 @@ def test_one_row_for_each_input_row(spark, name, folder):
     assert len(rows) == given if name != "packed_sequences" else len(rows) >= given
 
 
+def usable_embeddings(spark, folder, scale):
+    """Ids and entries, rounded down to whole numbers, of the vectors without a gap."""
+    rows = spark.read.parquet(f"{data_dir(folder)}/embeddings.parquet").collect()
+    held = [r for r in rows if r.embedding is not None and None not in r.embedding and np.isfinite(r.embedding).all()]
+    return [r.vec_id for r in held], np.floor(np.array([r.embedding for r in held]) * scale).astype(int)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_nearest_embeddings_equal_brute_force(spark, folder):
+    ids, x = usable_embeddings(spark, folder, 1024)
+    want = []
+    for q, v in zip(ids, x):
+        if q % 100 == 0:
+            scores = sorted((-int(s), i) for s, i in zip(x @ v, ids) if i != q)[:10]
+            want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    got = queries.nearest_embeddings(spark, data_dir(folder))
+    assert got.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want) != []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_whitened_embeddings_equal_those_of_the_covariance_matrix(spark, folder):
+    ids, x = usable_embeddings(spark, folder, 64)
+    test_whitening.check(queries.whitened_embeddings(spark, data_dir(folder)).collect(), ids, x + 1_000_000, 16, x + 1_000_000)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ranked_documents_equal_brute_force(spark, folder):
+    docs, items = ([tuple(r)[:2] for r in spark.read.parquet(f"{data_dir(folder)}/{t}.parquet").collect()] for t in ("documents", "benchmark"))
+    got = sorted(tuple(r) for r in queries.ranked_documents(spark, data_dir(folder)).collect())
+    assert got == sorted(test_lexical_search.by_hand(docs, items, 20)) != []
+
+
 def test_personal_data_of_every_document(spark):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").collect()}
     for r in queries.personal_data(spark, data_dir("sf0.01")).collect():
