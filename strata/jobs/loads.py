@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.common import BRONZE_PREFIX, LOOKBACK, RUN_TS, SOURCE_PREFIX, SOURCE_SCHEMA_NAME, fresh_lake, \
     scratch_path, stage_bronze, tables
 from strata.plans.ingest import appended_rows, high_water_mark as high_water_mark_of, load_schema, load_table, \
-    strip_prefix
+    load_tables, range_counts, strip_prefix
 from strata.plans.pipeline import BRONZE_TABLES
+from strata.schemas import KEYS
 
 FAR_FUTURE = "2030-01-01 00:00:00"
 
@@ -89,6 +92,18 @@ def schema_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.select("table_name", "loaded", F.col("rows_loaded").cast("bigint"), "watermark")
 
 
+def parallel_source_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every source table for the first time in eight key ranges that the job finds
+    itself; returns what bronze holds of each range."""
+    lake = fresh_lake(spark)
+    results = load_tables(tables(spark, tables_dir), lake, SOURCE_SCHEMA_NAME, run_ts=RUN_TS,
+                          target_name=strip_prefix(SOURCE_PREFIX), ranges=8)
+    counts = [range_counts(lake.read("bronze", r.target), KEYS[r.target], r.cuts).select(F.lit(r.table).alias("table_name"), "*")
+              for r in results if r.created]
+    empty = spark.createDataFrame([], "table_name string, range_no int, lower_key bigint, upper_key bigint, row_count bigint")
+    return reduce(DataFrame.unionByName, counts, empty)
+
+
 # ---- reference statements (DuckDB) ---------------------------------------------------
 
 _RUN_TS_SQL = "TIMESTAMPTZ '2025-07-01 02:00:00+00'"

@@ -179,3 +179,11 @@ def missed_changes(source: DataFrame, stored: DataFrame, key: str, watermark: dt
     candidates = source.where(F.col(change_column) <= upper).select(key, change_column)
     seen = stored.where(F.col(change_column) <= upper).select(key, change_column).distinct()
     return candidates.join(seen, [key, change_column], "left_anti")
+
+
+def filled_columns(df: DataFrame) -> DataFrame:
+    """How far each column is filled: (column_name, position, row_count, filled_count), in one pass."""
+    counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[F.count(F.col(f"`{c}`")) for c in df.columns]).alias("filled"))
+    names = F.array(*[F.lit(c) for c in df.columns])
+    return (counts.select("row_count", F.posexplode("filled").alias("at", "filled_count"))
+            .select(names[F.col("at")].alias("column_name"), (F.col("at") + 1).alias("position"), "row_count", "filled_count"))

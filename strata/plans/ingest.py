@@ -8,7 +8,8 @@ One load of a table:
 4. stamp the batch with one run time, as its last column,
 5. write nothing (and create nothing) for an empty batch,
 6. otherwise create the target from the batch's columns if missing, then
-   append the batch exactly once.
+   append the batch exactly once. Columns that the source has gained since the last
+   load are added to the target, and those it has lost are filled with NULL.
 
 A batch from a source that may change while the load runs (a live database)
 is first checkpointed to the shared checkpoint folder: the source is read once,
@@ -49,6 +50,7 @@ class LoadResult:
     rows: int | None
     watermark: dt.datetime | None
     created: bool
+    cuts: list[int] | None = None  # between the key ranges of a first load
 
 
 def column_max(df: DataFrame, column: str) -> dt.datetime | None:
@@ -101,13 +103,14 @@ def load_table(source: Source, table: str, lake: Lake, target: str | None = None
                run_ts: dt.datetime | str | None = None, watermark_column: str | None = None,
                lookback: dt.timedelta | None = None, key: str | None = None,
                since: dt.datetime | str | None = None, change_column: str = CHANGE_COLUMN,
-               layer: str = BRONZE) -> LoadResult:
+               ranges: int | None = None, layer: str = BRONZE) -> LoadResult:
     """Load one source table into its bronze table (see the module docstring).
 
     ``watermark_column`` None uses the latest load stamp; a change column such as
     ``updated_at`` uses the greatest change time already stored. ``lookback``
     re-reads that much before the watermark and needs ``key`` to skip stored
-    versions. ``since`` overrides the watermark.
+    versions. ``since`` overrides the watermark. With ``ranges`` and a ``key``, a whole
+    table is read as that many key ranges of about equal size, side by side.
     """
     target = target or table
     run_ts = parse_instant(run_ts) if run_ts is not None else now_utc()
@@ -116,7 +119,8 @@ def load_table(source: Source, table: str, lake: Lake, target: str | None = None
     else:
         watermark = high_water_mark(lake, target, watermark_column or STAMP_COLUMN, layer)
     lower = watermark - lookback if (watermark is not None and lookback) else watermark
-    batch = source.read_changed(table, lower, change_column)
+    cuts = source.key_cuts(table, key, ranges) if ranges and key and lower is None else None
+    batch = source.read_changed(table, lower, change_column) if cuts is None else source.read_in_ranges(table, key, cuts)
     if lookback and lower is not None and lake.exists(layer, target):
         if key is None:
             raise ValueError("a lookback load needs the table's key")
@@ -127,7 +131,7 @@ def load_table(source: Source, table: str, lake: Lake, target: str | None = None
         checkpoint_dir(stamped.sparkSession)
         stamped = stamped.checkpoint(eager=True)
     if stamped.isEmpty():
-        return LoadResult(table, target, True, 0, watermark, False)
+        return LoadResult(table, target, True, 0, watermark, False, cuts)
     created = lake.create_like(stamped, layer, target)
     # Rows already carrying this stamp exist only if an earlier load used the same
     # run time; with the load-stamp watermark that shows without another scan.
@@ -136,9 +140,9 @@ def load_table(source: Source, table: str, lake: Lake, target: str | None = None
         before = 0
     else:
         before = _rows_with_stamp(lake, layer, target, run_ts)
-    lake.append(stamped, layer, target)
+    lake.append_evolving(stamped, layer, target)
     rows = _rows_with_stamp(lake, layer, target, run_ts) - before
-    return LoadResult(table, target, True, rows, watermark, created)
+    return LoadResult(table, target, True, rows, watermark, created, cuts)
 
 
 def appended_rows(lake: Lake, table: str, run_ts: dt.datetime | str, layer: str = BRONZE) -> DataFrame:
@@ -151,24 +155,39 @@ def strip_prefix(prefix: str) -> Callable[[str], str]:
     return lambda name: name[len(prefix):] if name.startswith(prefix) else name
 
 
-def load_schema(source: Source, lake: Lake, schema: str, *, run_ts: dt.datetime | str | None = None,
-                target_name: Callable[[str], str] = lambda n: n, layer: str = BRONZE) -> DataFrame:
+def load_tables(source: Source, lake: Lake, schema: str, *, run_ts: dt.datetime | str | None = None,
+                target_name: Callable[[str], str] = lambda n: n, ranges: int | None = None,
+                layer: str = BRONZE) -> list[LoadResult]:
     """Discover a source schema's tables and load each into its bronze table.
 
-    Every table gets its own watermark; one run time stamps all of them. Views
-    and tables without a change column are reported as skipped. Returns
-    (table_name, loaded, rows_loaded, watermark), one row per discovered table.
+    Every table gets its own watermark; one run time stamps all of them. Views and
+    tables without a change column are reported as not loaded. ``ranges`` splits the
+    first load of each table by its key.
     """
     run_ts = parse_instant(run_ts) if run_ts is not None else now_utc()
     lake.create_namespace(layer)
-    candidates = loadable_tables(source.listing(), schema).collect()  # a list of table names
     results = []
-    for row in candidates:
-        if not row["loadable"]:
-            results.append((row["table_name"], False, None, None))
-            continue
-        res = load_table(source, row["table_name"], lake, target_name(row["table_name"]), run_ts=run_ts,
-                         change_column=row["change_column"], layer=layer)
-        results.append((row["table_name"], True, res.rows, res.watermark))
-    return lake.spark.createDataFrame(
-        results, "table_name string, loaded boolean, rows_loaded bigint, watermark timestamp")
+    for row in loadable_tables(source.listing(), schema).collect():  # a list of table names
+        name, target = row["table_name"], target_name(row["table_name"])
+        if row["loadable"]:
+            results.append(load_table(source, name, lake, target, run_ts=run_ts, change_column=row["change_column"],
+                                      key=row["key_column"], ranges=ranges, layer=layer))
+        else:
+            results.append(LoadResult(name, target, False, None, None, False))
+    return results
+
+
+def load_schema(source: Source, lake: Lake, schema: str, *, run_ts: dt.datetime | str | None = None,
+                target_name: Callable[[str], str] = lambda n: n, ranges: int | None = None,
+                layer: str = BRONZE) -> DataFrame:
+    """``load_tables`` as (table_name, loaded, rows_loaded, watermark), one row per discovered table."""
+    results = load_tables(source, lake, schema, run_ts=run_ts, target_name=target_name, ranges=ranges, layer=layer)
+    return lake.spark.createDataFrame([(r.table, r.loaded, r.rows, r.watermark) for r in results],
+                                      "table_name string, loaded boolean, rows_loaded bigint, watermark timestamp")
+
+
+def range_counts(stored: DataFrame, key: str, cuts: list[int]) -> DataFrame:
+    """What a table loaded in key ranges holds of each: (range_no, lower_key, upper_key, row_count)."""
+    below = F.filter(F.array(*[F.lit(c).cast("long") for c in cuts]), lambda c: c < F.col(key)) if cuts else F.array()
+    return stored.groupBy((F.size(below) + 1).alias("range_no")).agg(
+        F.min(key).alias("lower_key"), F.max(key).alias("upper_key"), F.count("*").alias("row_count"))

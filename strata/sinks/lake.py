@@ -14,6 +14,7 @@ names themselves.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,20 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def catalog_name(table: str) -> str:
+    """A table's name as the catalog stores it, in lower case.
+
+    Spark's session catalog takes letters, digits and underscores only. Any other character is
+    written as ``_x<code>_``, and so is an underscore that could be taken for the start of that.
+    """
+    return re.sub(r"[^a-z0-9_]|_(?=x[0-9a-f]+[^a-z0-9])", lambda m: f"_x{ord(m[0]):x}_", table.lower())
+
+
+def table_name(catalog_name: str) -> str:
+    """The table's own name, from the one that the catalog stores."""
+    return re.sub(r"_x([0-9a-f]+)_", lambda m: chr(int(m[1], 16)), catalog_name.lower())
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -70,7 +85,7 @@ class Lake:
 
     def qualified(self, layer: str, table: str) -> str:
         """Catalog-qualified, quoted table name."""
-        return ".".join(_quote(p) for p in (self.catalog, self.namespace(layer), table.lower()))
+        return ".".join(_quote(p) for p in (self.catalog, self.namespace(layer), catalog_name(table)))
 
     def default_location(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -199,7 +214,7 @@ class Lake:
             writer.saveAsTable(self.qualified(layer, table))
             return self.read(layer, table)
         version = f"{table}_{uuid.uuid4().hex}"
-        path = f"{self.namespace_location(layer)}/{version.lower()}"
+        path = f"{self.namespace_location(layer)}/{catalog_name(version)}"
         try:
             writer.option("path", path).saveAsTable(self.qualified(layer, version))
         except Exception:
@@ -207,7 +222,7 @@ class Lake:
             raise
         self.spark.sql(f"DROP TABLE {self.qualified(layer, table)}")
         self.spark.sql(f"ALTER TABLE {self.qualified(layer, version)} RENAME TO "
-                       f"{_quote(self.namespace(layer))}.{_quote(table.lower())}")
+                       f"{_quote(self.namespace(layer))}.{_quote(catalog_name(table))}")
         self.refresh(layer, table)
         return self.read(layer, table)
 
@@ -219,10 +234,11 @@ class Lake:
 
     def register(self, layer: str, table: str, path: str) -> DataFrame:
         """Make a table known again from its files, e.g. after a restart with a fresh
-        catalog. The files are kept; partitions are recovered when there are any."""
+        catalog. The files are kept; partitions are recovered when there are any. The table gets
+        the columns of all its files, so that none added later is lost."""
         self.create_namespace(layer)
         name = self.qualified(layer, table)
-        self.spark.catalog.createTable(name, path=path.rstrip("/"), source="parquet")
+        self.spark.catalog.createTable(name, path=path.rstrip("/"), source="parquet", mergeSchema="true")
         if self.spark.sql(f"DESCRIBE TABLE {self.qualified(layer, table)}").where(
                 F.col("col_name") == "# Partition Information").limit(1).count():
             self.spark.catalog.recoverPartitions(name)
@@ -291,9 +307,8 @@ class Lake:
     def list_tables(self, layer: str) -> DataFrame:
         """Stored tables of a layer as (namespace, table_name); temporary views excluded."""
         shown = self.spark.sql(f"SHOW TABLES IN {_quote(self.catalog)}.{_quote(self.namespace(layer))}")
-        return shown.where(~F.col("isTemporary")).select(
-            F.lit(layer).alias("namespace"), F.lower("tableName").alias("table_name")
-        )
+        names = [(layer, table_name(r["tableName"])) for r in shown.where(~F.col("isTemporary")).collect()]
+        return self.spark.createDataFrame(names, "namespace string, table_name string")
 
     def list_all_tables(self, layers: tuple[str, ...] = LAYERS) -> DataFrame:
         frames = [self.list_tables(layer) for layer in layers if self.namespace_exists(layer)]

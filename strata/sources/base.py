@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from strata.functions.time import wall_time_literal
 from strata.schemas import CHANGE_COLUMN
 
 
+RANK_ACCURACY = 100_000  # ranges may be off their equal share by this part of the table's rows
+
+
 class Source:
     """A source of tables. Subclasses implement ``read`` and ``listing``.
 
@@ -41,3 +45,26 @@ class Source:
         if since is None:
             return df
         return df.where(F.col(change_column) > wall_time_literal(since))
+
+    def key_cuts(self, table: str, key: str, ranges: int) -> list[int]:
+        """Keys that cut a table into ``ranges`` parts of nearly equal row counts.
+
+        Each is the greatest key of its part; the last part has none, so it also takes keys
+        added later. The cuts follow the rows, however unevenly the keys are spread. A table
+        with fewer rows than ``ranges`` is cut after every row. Only the key column is read.
+        """
+        shares = [i / ranges for i in range(1, ranges + 1)]
+        ends = self.read(table).agg(F.percentile_approx(key, shares, RANK_ACCURACY)).first()[0] or []
+        return sorted(set(ends))[:-1]
+
+    def read_in_ranges(self, table: str, key: str, cuts: list[int]) -> DataFrame:
+        """The whole table as one read for each part of its keys, every row in one of them."""
+        return reduce(DataFrame.unionByName, [self.read(table).where(condition) for condition in range_conditions(f"`{key}`", cuts)])
+
+
+def range_conditions(key: str, cuts: list[int]) -> list[str]:
+    """A condition on the key for each part between the cuts, both ends open."""
+    if not cuts:
+        return ["true"]
+    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{key} <= {cuts[0]}", *inner, f"{key} > {cuts[-1]}"]

@@ -1,8 +1,8 @@
 """A relational source read over JDBC, as the bronze loader's production source.
 
-Reads can be split across executors by a numeric column, and change filters are
-pushed to the database as a WHERE clause. Timestamps without zone are read as
-``timestamp_ntz``.
+Reads are split across executors by ranges of the key, which the database finds itself,
+or by given bounds of a numeric column. Change filters are pushed to the database as a
+WHERE clause. Timestamps without zone are read as ``timestamp_ntz``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.base import Source
+from strata.sources.base import Source, range_conditions
 
 # The standard information_schema listing, with each table's single-column
 # primary key and whether it has an updated_at column.
@@ -29,6 +29,13 @@ FROM information_schema.tables t
 ) AS source_listing"""
 
 
+# The greatest key of each of several parts with equally many rows.
+_CUTS_SQL = """(
+SELECT MAX(k) AS upper_key
+FROM (SELECT "{key}" AS k, NTILE({ranges}) OVER (ORDER BY "{key}") AS part FROM "{schema}"."{table}") AS numbered
+GROUP BY part) AS key_cuts"""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """How to split one table's read: a numeric column, its bounds and the task count."""
@@ -68,5 +75,16 @@ class JdbcSource(Source):
                       .option("upperBound", str(split.upper)).option("numPartitions", str(split.partitions)))
         return reader.load()
 
+    def key_cuts(self, table: str, key: str, ranges: int) -> list[int]:
+        """As for every source; the database numbers its rows along the key's index."""
+        cuts = _CUTS_SQL.format(key=key, ranges=int(ranges), schema=self.schema, table=table)
+        return sorted(r["upper_key"] for r in self._reader().option("dbtable", cuts).load().collect())[:-1]
+
+    def read_in_ranges(self, table: str, key: str, cuts: list[int]) -> DataFrame:
+        """One connection and one task for each part of the keys."""
+        options = {"fetchsize": str(self.fetchsize), "preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, f'"{self.schema}"."{table}"', predicates=range_conditions(f'"{key}"', cuts),
+                                    properties=options)
+
     def listing(self) -> DataFrame:
         return self._reader().option("dbtable", _LISTING_SQL).load()

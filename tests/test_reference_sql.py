@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.jobs import audit, lake_jobs, loads, maintenance, models, reads, samples, streams
+from strata.jobs import audit, lake_jobs, loads, maintenance, models, reads, reports, samples, streams
 from tests.compare import assert_same
 
 CASES = {
@@ -28,6 +28,7 @@ CASES = {
             "incremental_load_with_lookback", "resume_load_after_restart", "high_water_mark",
             "empty_batch_guard", "schema_ingest"],
     maintenance: ["current_state_upsert", "gold_daily_sales_upsert", "gold_customer_ltv_upsert"],
+    reports: ["product_sales_at_sale_price", "unified_customer_ltv", "products_bought_together"],
     streams: ["stream_daily_sales_summary"],
     samples: ["sample_data_generate"],
 }
