@@ -42,9 +42,9 @@ def cells(rows: DataFrame, key: str, item: str, weight: Column, limit: int) -> D
             .drop("blocks_", "own_", "other_"))
 
 
-def by_cell(rows: DataFrame) -> DataFrame:
-    """Bring the rows of each cell together, one cell after the other."""
-    return rows.repartition("cell").sortWithinPartitions("cell")
+def by_cell(rows: DataFrame, *order: str) -> DataFrame:
+    """Bring the rows of each cell together, one cell after the other, in the order given."""
+    return rows.repartition("cell").sortWithinPartitions("cell", *order)
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.Table]:
@@ -64,13 +64,17 @@ def whole_cells(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterat
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def pairs(table: pa.Table, most: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of all pairs to compare, in portions, for a table sorted by cell."""
+def pairs(table: pa.Table, most: int = 500_000, last: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs to compare, in portions, for a table sorted by cell.
+
+    ``last`` has the row number up to which each row is paired; rows after it are skipped."""
     cell = table["cell"].to_numpy()
     side = table["side"].fill_null(False).to_numpy().astype(np.int8)
     alone = table["side"].is_null().to_numpy()
     bounds = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(cell))
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(cell)) - 1  # rows of the cell after each row
+    if last is not None:
+        left = np.minimum(left, last - np.arange(len(cell)))
     begin, total = 0, np.cumsum(left)
     while begin < len(cell):
         done = total[begin - 1] if begin else 0

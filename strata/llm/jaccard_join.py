@@ -1,15 +1,21 @@
 """Join documents whose sets of word shingles are nearly equal.
 
 Equal sets are joined first and then treated as one. An inverted index over the lowest
-shingles of each set proposes pairs: its lists carry each set's size and the shingle's
-place in it, so pairs that can no longer reach the needed overlap are skipped, as are
-those whose signatures differ too much. Proposed pairs are joined to neighbourhoods.
+shingles of each set proposes pairs. Its lists stand in the order of size. A shingle's place
+in a set bounds the overlap that is still possible, and so the size up to which others can
+be linked: the rest of the list is skipped unseen. Pairs whose signatures differ too much
+are dropped. Proposed pairs are joined to neighbourhoods.
 
 Sets of a neighbourhood are much alike. Each is described by its differences from what
 most of them hold, and the overlap of two sets follows exactly from the overlap of
 their differences. Neighbourhoods and index lists of any size are split into bounded cells.
 A large neighbourhood is first compared within its cells, which joins most of it; then only
 sets outside its largest group are compared with the rest.
+
+Links are counted from the answers of one set, the hub, of each joined group. How many
+shingles two sets lack and add against the hub mostly settles whether they are linked, so
+sets are counted by these two numbers without being paired. Only sets that they leave open
+are compared, by their differences from the hub.
 """
 
 from __future__ import annotations
@@ -107,19 +113,23 @@ def _propose(like: Likeness):
             name, n, at = (table[c].to_numpy() for c in ("set_id", "n_shingles", "place"))
             signs = table["signs"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 4)
             forest = Forest(len(name))
-            for a, b in pairs(table):
+            # The largest size that reaches the needed overlap with what each set has left from its place on.
+            largest = np.maximum(((100 + like.percent) * (n - at) - like.percent * n) // like.percent, 0)
+            cell = np.cumsum(np.append(True, table["cell"].to_numpy()[1:] != table["cell"].to_numpy()[:-1])) * (int(n.max(initial=0)) + 1)
+            last = np.searchsorted(cell + n, cell + np.minimum(largest, n.max(initial=0)), side="right") - 1
+            for a, b in pairs(table, last=np.maximum(last, np.arange(len(n)))):
                 needed = _overlap(n[a], n[b], like.percent)
                 fit = np.minimum(n[a] - at[a], n[b] - at[b]) >= needed
                 a, b, needed = a[fit], b[fit], needed[fit]
                 x, y = signs[a], signs[b]
                 # Each shingle that only one set has changes one range at most. A range's lowest shingle
-                # differs with the chance 1 - percent / 100, and its bit in half of these cases; seven
+                # differs with the chance 1 - percent / 100, and its bit in half of these cases; ten
                 # deviations are allowed for.
                 held = x[:, :2] & y[:, :2]
                 bits = np.bitwise_count((x[:, 2:] ^ y[:, 2:]) & held).sum(axis=1, dtype=np.int64)
                 odd = bits + np.bitwise_count(x[:, :2] ^ y[:, :2]).sum(axis=1, dtype=np.int64)
                 share = (1 - like.percent / 100) / 2
-                close = (odd <= n[a] + n[b] - 2 * needed) & (bits <= 128 * share + 7 * np.sqrt(128 * share * (1 - share)))
+                close = (odd <= n[a] + n[b] - 2 * needed) & (bits <= 128 * share + 10 * np.sqrt(128 * share * (1 - share)))
                 forest.join(a[close], b[close])
             yield forest.edges(name)
     return run
@@ -193,9 +203,81 @@ def _cells_apart(sets: DataFrame) -> DataFrame:
                     F.when(F.col("own") != F.col("other"), F.col("own") > F.col("other")).alias("side")))
 
 
+def _settled(like: Likeness, hub: np.ndarray, lacks: np.ndarray, adds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs are linked for sure, and which are open, by what each set lacks and adds against their hub."""
+    n = hub - lacks + adds
+    least = hub[:, None] - lacks[:, None] - lacks
+    most = hub[:, None] - np.maximum(lacks[:, None], lacks) + np.minimum(adds[:, None], adds)
+    needed = _overlap(n[:, None], n, like.percent)
+    return least >= needed, (least < needed) & (most >= needed)
+
+
+def _linked_kinds(like: Likeness):
+    """Count links between kinds of sets, those that lack and add equally many shingles."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_cells(batches, 2000):
+            kind, hub, lacks, adds, copies, cell = (table[c].to_numpy() for c in ("kind", "hub", "lacks", "adds", "copies", "cell"))
+            side = table["side"].cast(pa.int8()).fill_null(-1).to_numpy()
+            links, own, unsettled = np.zeros(len(kind), np.int64), np.zeros(len(kind), bool), np.zeros(len(kind), bool)
+            bounds = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(cell))
+            for begin, end in zip(bounds, bounds[1:]):
+                at = slice(begin, end)
+                sure, maybe = _settled(like, hub[at], lacks[at], adds[at])
+                apart = (side[at][:, None] < 0) | (side[at][:, None] != side[at])
+                links[at], unsettled[at] = (sure & apart) @ copies[at], (maybe & apart).any(axis=1)
+                own[at] = np.diag(sure & apart)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (kind, links, own, unsettled)], names=["kind", "links", "own", "unsettled"])
+    return run
+
+
+def _linked_sets(like: Likeness):
+    """Count the links of pairs that their kinds leave open."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_cells(batches, 200):
+            name, hub, lacks, adds, copies, cell = (table[c].to_numpy() for c in ("set_id", "hub", "lacks", "adds", "copies", "cell"))
+            side = table["side"].cast(pa.int8()).fill_null(-1).to_numpy()
+            differ, first = table["differ"].combine_chunks().flatten().to_numpy(), np.append(0, np.cumsum(lacks + adds))
+            links = np.zeros(len(name), np.int64)
+            bounds = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(cell))
+            for begin, end in zip(bounds, bounds[1:]):
+                at = slice(begin, end)
+                _, maybe = _settled(like, hub[at], lacks[at], adds[at])
+                n = hub[at] - lacks[at] + adds[at]
+                common = hub[at][:, None] - lacks[at][:, None] - lacks[at] + _intersections(differ[first[begin] : first[end]], (lacks + adds)[at])
+                linked = maybe & (common >= _overlap(n[:, None], n, like.percent)) & ((side[at][:, None] < 0) | (side[at][:, None] != side[at]))
+                np.fill_diagonal(linked, False)
+                links[at] = linked @ copies[at]
+            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(links)], names=["set_id", "links"])
+    return run
+
+
+def _count_links(sets: DataFrame, like: Likeness) -> DataFrame:
+    """``links`` of each set with other sets of its ``component``, each counted with its ``copies``."""
+    # The set with most copies is the hub: near copies mostly are copies of it.
+    hubs = sets.groupBy("component").agg(F.max(F.struct("copies", "set_id")).alias("hub_of"))
+    hubs = (sets.join(hubs, "component").where("set_id = hub_of.set_id")
+            .select("component", F.col("shingles").alias("hub_shingles")))
+    lacks, adds = F.array_except("hub_shingles", "shingles"), F.array_except("shingles", "hub_shingles")
+    against = stored(sets.join(hubs, "component").select("component", "set_id", "copies", F.size("hub_shingles").cast("long").alias("hub"),
+                                                         lacks.alias("lack"), adds.alias("add"))
+                     .select("component", "set_id", "copies", "hub", F.size("lack").cast("long").alias("lacks"), F.size("add").cast("long").alias("adds"),
+                             F.concat("lack", "add").alias("differ")).withColumn("kind", F.xxhash64("component", "lacks", "adds")))
+    kinds = against.groupBy("component", "kind", "hub", "lacks", "adds").agg(F.sum("copies").alias("copies"))
+    settled = (by_cell(cells(kinds, "component", "kind", F.lit(1), CELL).select("kind", "hub", "lacks", "adds", "copies", "cell", "side"))
+               .mapInArrow(_linked_kinds(like), "kind long, links long, own boolean, unsettled boolean")
+               .groupBy("kind").agg(F.sum("links").alias("links"), F.max("own").alias("own"), F.max("unsettled").alias("unsettled")))
+    counted = stored(against.join(settled, "kind"))
+    undecided = counted.where("unsettled").select("component", "set_id", "hub", "lacks", "adds", "copies", "differ")
+    weight = 1 + (F.col("lacks") + F.col("adds")) / 1000
+    compared = (by_cell(cells(undecided, "component", "set_id", weight, CELL).select("set_id", "hub", "lacks", "adds", "copies", "differ", "cell", "side"))
+                .mapInArrow(_linked_sets(like), "set_id long, links long"))
+    by_kind = counted.select("set_id", (F.col("links") - F.when(F.col("own"), F.col("copies")).otherwise(0)).alias("links"))
+    return by_kind.unionByName(compared).groupBy("set_id").agg(F.sum("links").alias("links"))
+
+
 def join_near_documents(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """Each document with its ``n_shingles`` and ``component_id``, the smallest ``doc_id``
-    that links reach from it (itself without links).
+    """Each document with its ``n_shingles``, ``component_id``, the smallest ``doc_id`` that
+    links reach from it (itself without links), and ``n_links``, the documents it is linked with directly.
 
     Words end at white space and A-Z count as lower case. Documents without words, null
     included, have no shingles and link with nothing. Every row counts: rows that repeat
@@ -206,11 +288,11 @@ def join_near_documents(documents: DataFrame, like: Likeness = Likeness()) -> Da
     id_type = documents.schema["doc_id"].dataType.simpleString()
     described = stored(texts.mapInArrow(_describe(like), f"doc_id {id_type}, text_hash long, n_shingles long, set_id long, lowest array<long>, signs array<long>"))
     sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("text_of"),
+        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("text_of"),
         *[F.first(c).alias(c) for c in ("n_shingles", "lowest", "signs")])
     index = sets.select("set_id", "n_shingles", "signs", F.posexplode("lowest").alias("place", "shingle"))
     links = "a long, b long"
-    near = components(by_cell(cells(index, "shingle", "set_id", F.lit(1), 2000)).mapInArrow(_propose(like), links))
+    near = components(by_cell(cells(index, "shingle", "set_id", F.lit(1), 2000), "n_shingles").mapInArrow(_propose(like), links))
 
     # Only texts of proposed sets are read again, one for each set.
     near = sets.select("set_id", "text_of").join(near.withColumnRenamed("node", "set_id"), "set_id")
@@ -223,7 +305,7 @@ def join_near_documents(documents: DataFrame, like: Likeness = Likeness()) -> Da
                                              names=["set_id", "component", "n_shingles", "shingles"])
 
     same_text = F.col("doc_id").eqNullSafe(F.col("text_of.doc_id")) & (F.col("text_hash") == F.col("text_of.text_hash"))
-    again = stored(texts.join(near, same_text).select("text", "set_id", "component")
+    again = stored(texts.join(near, same_text).groupBy("set_id").agg(F.first("text").alias("text"), F.first("component").alias("component"))
                    .mapInArrow(sets_again, "set_id long, component long, n_shingles long, shingles array<long>"))
     compared = ["set_id", "n_shingles", "shingles", "cell", "side"]
     weighed = again.select("set_id", "component", (1 + F.col("n_shingles") / 1000).alias("weight"))
@@ -232,8 +314,11 @@ def join_near_documents(documents: DataFrame, like: Likeness = Likeness()) -> Da
     apart = _cells_apart(weighed.join(found, "set_id", "left").withColumn("joined", F.coalesce("joined", "set_id")))
     outer = by_cell(again.join(apart, "set_id").select(compared)).mapInArrow(_link(like), links)
     joined = components(inner.unionByName(outer)).withColumnRenamed("node", "set_id")
-    groups = (sets.select("set_id", "doc_id").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    links_of = _count_links(again.select("set_id", "n_shingles", "shingles").join(joined, "set_id").join(sets.select("set_id", "copies"), "set_id"), like)
+    groups = (sets.select("set_id", "doc_id", "copies").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    answers = stored(groups.join(least, "component").select("set_id", "component_id"))
+    answers = stored(groups.join(least, "component").join(links_of, "set_id", "left")
+                     .select("set_id", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     return (described.select("doc_id", "n_shingles", "set_id").join(answers, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
