@@ -2,8 +2,9 @@
 
 Rolling hashes of word runs are joined to their places in license templates. A run at
 word p of a document that stands at place o of a template votes for the diagonal p - o,
-so runs of one copy vote alike. Neighbouring diagonals are merged, which bridges words
-that were added or left out, and a span counts once enough of the template is covered.
+so runs of one copy vote alike. Neighbouring diagonals are merged to bands, which bridges words
+that were added or left out. A band has a bounded width, so its runs lie within about one
+template's length, and a span counts once they cover enough different places of the template.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import ALPHANUMERIC, Words, chunks, found_in
@@ -65,7 +66,7 @@ def find_licenses(documents: DataFrame, phrase_run: int = 2, notice_run: int = 4
 
     Templates are matched in runs of ``phrase_run`` or ``notice_run`` words; diagonals up
     to ``slack`` words apart are merged, and a notice counts from ``least_cover`` of its
-    runs. Null and empty texts have no words and no labels. Every row is judged for
+    runs, each once however often the document repeats it. Null and empty texts have no words and no labels. Every row is judged for
     itself, repeated ids included. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = documents.sparkSession
@@ -101,17 +102,15 @@ def find_licenses(documents: DataFrame, phrase_run: int = 2, notice_run: int = 4
             .select("row_", "doc_id", "n_words", F.col("run.hash").alias("hash"), F.col("run.at").alias("at")))
     votes = (runs.join(F.broadcast(index), "hash", "left")
              .groupBy("row_", "doc_id", "n_words", "template", (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.count("place").alias("votes"), F.min("at").alias("begin"), F.max("at").alias("end"))
+             .agg(F.collect_set("place").alias("places"), F.min("at").alias("begin"), F.max("at").alias("end"))
              .join(F.broadcast(templates), "template", "left"))
-    along = Window.partitionBy("row_", "template").orderBy("diagonal")
-    apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > slack)
-    bands = (votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-             .withColumn("band", F.sum("apart").over(along))
-             .groupBy("row_", "template", "band")
-             .agg(*[F.first(c).alias(c) for c in ("doc_id", "n_words", "label", "phrase", "runs")],
-                  F.min("diagonal").alias("diagonal"), F.sum("votes").alias("votes"), F.min("begin").alias("begin"),
-                  F.max("end").alias("end")))
-    cover = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
+    # Each diagonal belongs to two overlapping bands, so any that are up to ``slack`` apart share one.
+    first = F.floor(F.col("diagonal") / (slack + 1))
+    band = F.explode(F.when(F.col("phrase"), F.array("diagonal")).when(F.col("phrase").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(first, first + 1)))
+    bands = (votes.withColumn("band", band).groupBy("row_", "template", "band")
+             .agg(*[F.first(c).alias(c) for c in ("doc_id", "n_words", "label", "phrase", "runs")], F.min("diagonal").alias("diagonal"),
+                  F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("votes"), F.min("begin").alias("begin"), F.max("end").alias("end")))
+    cover = F.col("votes") / F.col("runs")
     named, found = F.col("phrase") & (cover == 1), F.col("phrase") & (cover == 1) | ~F.col("phrase") & (cover >= least_cover)
     labels = lambda kept: F.array_join(F.array_sort(F.collect_set(F.when(kept, F.col("label")))), ",")
     return bands.groupBy("row_").agg(
@@ -119,4 +118,4 @@ def find_licenses(documents: DataFrame, phrase_run: int = 2, notice_run: int = 4
         F.min(F.when(named, F.col("diagonal"))).alias("first_word"), F.max(F.when(named, F.col("diagonal"))).alias("last_word"),
         labels(named).alias("phrase_labels"), labels(found).alias("labels"),
         F.coalesce(F.max(F.when(found, cover)), F.lit(0.0)).alias("score"),
-        F.array_sort(F.collect_list(F.when(found, F.struct("begin", "end", "label")))).alias("spans")).drop("row_")
+        F.array_sort(F.collect_set(F.when(found, F.struct("begin", "end", "label")))).alias("spans")).drop("row_")

@@ -28,6 +28,7 @@ from strata.llm.words import chunks, distinct, span_hash, text_bytes
 _WIDTH = 4  # bytes of a token id
 # Bytes that are white space or may begin a white-space character; a word is not cut before these.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_MARK = b"<|endoftext|>"  # one token wherever it stands in a text; its id follows the last of the vocabulary
 # The pattern that the byte-level vocabulary's tokenizer splits texts with.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,6 +46,7 @@ class Encoder:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(n) for token, n in map(bytes.split, lines)}
         self.bpe = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.mark = max(ranks.values()) + 1
         self.starts_word = np.zeros(max(ranks.values()) + 1, bool)
         self.starts_word[[n for token, n in ranks.items() if token[:1] == b" "]] = True
         self.kept_words = kept_words
@@ -58,7 +60,7 @@ class Encoder:
     def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
         plain = np.array([w[:1] == b" " and w.count(b" ") == 1 for w in words])
-        parts = [np.array(self.bpe.encode_ordinary(w.decode()), "<u4") for w, p in zip(words, plain) if not p]
+        parts = [np.array([self.mark] if w == _MARK else self.bpe.encode_ordinary(w.decode()), "<u4") for w, p in zip(words, plain) if not p]
         ids = np.array(self.bpe.encode_ordinary(b"".join([w for w, p in zip(words, plain) if p]).decode()), "<u4")
         n = np.zeros(len(words), np.int64)
         n[~plain] = [len(x) for x in parts]
@@ -69,6 +71,13 @@ class Encoder:
         at[order] = np.cumsum(n_laid) - n_laid
         return np.concatenate([ids, *parts]), np.stack([at, n])
 
+    def _marks(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[int]:
+        """Where marks stand that lie within one text."""
+        raw, at = data.tobytes(), -1
+        while (at := raw.find(_MARK, at + 1)) >= 0:
+            if at + len(_MARK) <= offsets[np.searchsorted(offsets, at, side="right")]:
+                yield at
+
     def __call__(self, texts: pa.Array) -> list[bytes]:
         data, offsets = text_bytes(texts)
         if not len(data):
@@ -76,7 +85,12 @@ class Encoder:
         begins = np.zeros(len(data), bool)
         space = np.flatnonzero(data[:-1] == 32)
         begins[space] = ~_MAY_BE_SPACE[data[space + 1]]
-        begins[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
+        held = offsets[:-1][offsets[1:] > offsets[:-1]]
+        for mark in self._marks(data, offsets):
+            begins[mark - 1 : mark] = False  # the text before a mark is split as if it ended there
+            begins[mark] = True
+            begins[mark + len(_MARK) : mark + len(_MARK) + 1] = True
+        begins[held] = True
         start = np.flatnonzero(begins)
         end = np.append(start[1:], len(data))
         hashes, first, word = distinct(span_hash(data, start, end))

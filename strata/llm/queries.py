@@ -55,13 +55,11 @@ ADDRESS_RULES = (
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep or block every page by its address. Pages whose document is labelled toxic
-    or of low quality are what the mined rules learn to block."""
+    """Keep or block every page by its address. The pages that a given rule settles are the
+    examples from which rules for all others are mined."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
-    bad = F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")) == 1
-    labels = (_table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("page_id"))
-              .agg(F.when(bad, urls.BLOCK).otherwise(urls.ALLOW).alias("verdict")))
-    judged = urls.judge_pages(spark, pages, ADDRESS_RULES, pages.join(labels, "page_id"))
+    _, verdict = urls.fitting_rule(ADDRESS_RULES, *urls.address_parts())
+    judged = urls.judge_pages(spark, pages, ADDRESS_RULES, pages.select("url", verdict.alias("verdict")))
     return judged.select("page_id", "host", "path", "rule", "verdict", "confidence")
 
 

@@ -61,14 +61,21 @@ def mine_rules(labelled: DataFrame, min_pages: int = 10, min_confidence: float =
     ``verdict``, and ``key``, the word of each rule that the fewest rules have.
 
     Every rule holds in at least ``min_pages`` pages, whatever their number, so a small
-    site among many gets its own. Rules that a part of their words already gives with the
-    same confidence are dropped. With fewer labelled pages there are no rules.
+    site among many gets its own. Of words that stand in just the same pages only the first is
+    mined, as the others add no rule; a long address that is often repeated so counts as
+    few words. Rules that a part of their words already gives with the same confidence are
+    dropped. With fewer labelled pages there are no rules.
     """
-    baskets = stored(labelled.where(F.col("verdict").isNotNull()).select(
-        F.concat(_words(*address_parts()), F.array(F.concat(F.lit(_LABEL), "verdict"))).alias("items")))
-    pages = baskets.count()
+    held = stored(labelled.where(F.col("verdict").isNotNull()).select(
+        F.monotonically_increasing_id().alias("page"), _words(*address_parts()).alias("words"), F.concat(F.lit(_LABEL), "verdict").alias("label")))
+    pages = held.count()
     if pages < min_pages:
         return labelled.sparkSession.createDataFrame([], "words array<string>, verdict string, confidence double, key string")
+    each_word = held.select("page", F.explode("words").alias("word"))
+    kept = (each_word.groupBy("word").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("page")).alias("pages")).where(F.col("n") >= min_pages)
+            .groupBy("n", "pages").agg(F.min("word").alias("word")).select("word"))
+    words = each_word.join(kept, "word").groupBy("page").agg(F.collect_set("word").alias("kept"))
+    baskets = stored(held.join(words, "page", "left").select(F.concat(F.coalesce("kept", F.array().cast("array<string>")), F.array("label")).alias("items")))
     # The share is rounded up to whole pages again, so half a page less gives just min_pages.
     mined = FPGrowth(minSupport=(min_pages - 0.5) / pages, minConfidence=min_confidence).fit(baskets).associationRules
     rules = stored(mined.where(F.col("consequent")[0].startswith(_LABEL)).where(~F.exists("antecedent", lambda x: x.startswith(_LABEL)))

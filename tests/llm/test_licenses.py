@@ -31,5 +31,12 @@ def test_notice_with_changed_words(spark):
     assert got[2]["labels"] == got[3]["labels"] == "" and got[3].score == 0
 
 
+def test_repeated_part_of_a_notice_is_no_license(spark):
+    rows = [(1, "released into the public " * 5), (2, "in source and binary forms with or without " * 30), (3, " ".join([*NOTICES][-1:] * 3))]
+    got = {r.doc_id: r for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1]["labels"] == got[2]["labels"] == "" and got[1].score == 0
+    assert got[3]["labels"] == "unlicense" and got[3].score == 1
+
+
 def test_no_documents(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -27,3 +27,23 @@ def test_one_row_of_each_group_stays(spark):
     kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted(
         (str(i), str(t)) for i, t in [(1, a), (None, b), (2, c), (3, d), (4, None), (4, None)])
+
+
+def test_columns_of_any_name_stay_as_they_are(spark, tmp_path):
+    """Columns named like those that the operators add and use."""
+    extra = ["score", "n_words", "items", "private_spans", "text_", "row_", "row", "document", "ambiguous", "lang_pred", "n_hit", "component_id", "a.b"]
+    texts = ["kato mire toka mika " * 5, "schein ung sching ein " * 5, "write to kato@mire.example soon " * 5, "one two three four five six seven eight nine ten"]
+    rows = [(i, t, "aa", 0, *(f"{c}{i}" for c in extra)) for i, t in enumerate(texts)]
+    columns = ["doc_id", "text", "lang", "n_chars", *extra]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, " + ", ".join(f"`{c}` string" for c in extra))
+    spark.createDataFrame([(1, "Ten, nine: one two three four five six seven eight nine ten")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == columns
+        kept[name] = {r[0]: tuple(r) for r in found.collect()}
+        assert all(r[4:] == rows[i][4:] for i, r in kept[name].items()), name
+    assert set(kept["language"]) == set(kept["near_duplicates"]) == {0, 1, 2, 3}
+    assert set(kept["benchmark"]) == {0, 1, 2}
+    assert kept["personal_data"][2][1] == "write to [email] soon " * 5 and kept["personal_data"][2][3] == 22 * 5
+    assert [kept["personal_data"][i][1] for i in (0, 1, 3)] == [texts[i] for i in (0, 1, 3)]

@@ -39,3 +39,11 @@ def test_small_site_among_many_pages_gets_its_rule(spark):
     pages = spark.createDataFrame([("http://bad.com/new",), ("http://sitea.com/new",)], "url string")
     assert {r.url: r.verdict for r in judge_pages(spark, pages, [], labelled).collect()} == {"http://bad.com/new": "block", "http://sitea.com/new": "allow"}
     assert [r.words for r in mine_rules(labelled).where("verdict = 'block'").collect()] == [["host:bad"]]
+
+
+def test_long_address_that_is_often_repeated(spark):
+    """A combination of all its words would give a billion rules."""
+    long = "http://bad.com/" + "/".join(a + b for a in "abcdef" for b in "vwxyz")
+    rows = [(long, "block")] * 12 + [(f"http://good.com/en/{i}", "allow") for i in range(20)]
+    rules = mine_rules(spark.createDataFrame(rows, "url string, verdict string")).collect()
+    assert [(r.words, r.verdict) for r in rules if r.verdict == "block"] == [(["host:bad"], "block")]
