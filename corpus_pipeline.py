@@ -20,6 +20,15 @@ from strata.llm.private_data import mask_private_data
 from strata.llm.queries import vocabulary_path
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """``text``, and all other columns as one, so that no operator's own columns meet them."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unbundled(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*["text" if c == "text" else F.col("document").getField(c).alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter, and those without a language whose text fits no
     language clearly; name the language of the others. Where no document has a language
@@ -27,29 +36,30 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
-    return (found.where(F.col("lang").isNotNull() | ~F.col("ambiguous"))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    given = F.col("document.lang")
+    found = language.identify(_bundled(docs), model).where(F.col("lang_pred") != language.UNDETERMINED).where(given.isNotNull() | ~F.col("ambiguous"))
+    return _unbundled(found.withColumn("document", F.col("document").withField("lang", F.coalesce(given, "lang_pred"))), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group that shares four fifths of its five-word shingles: the one
     with the smallest id, rows without an id last. Rows that repeat an id count each for itself."""
-    rows = stored(docs.withColumn("row_", F.monotonically_increasing_id()))  # written, so that each row keeps its number
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_")
-    copies = join_near_documents(rows.select(key.alias("doc_id"), "text")).where("doc_id <> component_id").select("doc_id.row_")
-    return rows.join(copies, "row_", "left_anti").select(docs.columns)
+    rows = stored(_bundled(docs).withColumn("row", F.monotonically_increasing_id()))  # written, so that each row keeps its number
+    key = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("doc_id"), "row")
+    copies = join_near_documents(rows.select(key.alias("doc_id"), "text")).where("doc_id <> component_id").select("doc_id.row")
+    return _unbundled(rows.join(copies, "row", "left_anti"), docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter one."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return find_benchmark_text(docs, benchmark).where("n_hit = 0").select(docs.columns)
+    return _unbundled(find_benchmark_text(_bundled(docs), benchmark).where("n_hit = 0"), docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in every text by its kind."""
-    return mask_private_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked = _unbundled(mask_private_data(_bundled(docs)), docs.columns)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
