@@ -4,23 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.common import fresh_lake, read, scratch_path, stream_checkpoint, tables
+from strata.jobs.common import fresh_lake, read, stream_checkpoint, tables
 from strata.streaming.bronze_ingest import run_bronze_ingest
 from strata.plans.gold import GOLD_DAILY_SALES_SUMMARY_SQL
 from strata.streaming.daily_sales import run_daily_sales_stream
 
 
 def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the source order items, read as arriving files, into bronze.order_items.
-
-    The table is registered over the stream's output folder; Spark resolves such
-    a folder through the sink's commit log, so readers see committed batches only.
-    """
-    lake = fresh_lake(spark)
+    """Ingest the source order items, read as arriving files, into bronze.order_items."""
     arriving = tables(spark, tables_dir).read_stream("src_order_items")
-    target = scratch_path(spark, lake, "bronze_order_items")
-    run_bronze_ingest(arriving, target, stream_checkpoint(spark, "bronze_order_items"))
-    return lake.register("bronze", "order_items", target)
+    return run_bronze_ingest(arriving, fresh_lake(spark), "order_items", stream_checkpoint(spark, "bronze_order_items"))
 
 
 def stream_daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
