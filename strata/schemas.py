@@ -67,6 +67,11 @@ FOREIGN_KEYS = (
     ("order_items", "product_id", "products", "product_id"),
 )
 
+# Text columns that hold at most LONGEST_TEXT code points, and columns without repeated values.
+LONGEST_TEXT = 255
+BOUNDED_TEXT = {"customers": ("name", "email"), "products": ("name",)}
+UNIQUE = {"customers": ("email",)}
+
 # The demo product table the lake ships with (gold.test_table, silver.products).
 DEMO_PRODUCTS = _schema(
     ("product_id", StringType()),

@@ -28,7 +28,7 @@ CASES = {
             "incremental_load_with_lookback", "resume_load_after_restart", "high_water_mark",
             "empty_batch_guard", "schema_ingest"],
     maintenance: ["current_state_upsert", "gold_daily_sales_upsert", "gold_customer_ltv_upsert"],
-    reports: ["product_sales_at_sale_price", "unified_customer_ltv", "products_bought_together"],
+    reports: ["product_sales_at_sale_price", "unified_customer_ltv", "products_bought_together", "restore_source_tables"],
     streams: ["stream_daily_sales_summary"],
     samples: ["sample_data_generate"],
 }
