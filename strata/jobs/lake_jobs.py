@@ -10,6 +10,7 @@ from strata.jobs.common import BRONZE_PREFIX, RUN_TS, SOURCE_PREFIX, SOURCE_SCHE
 from strata.operators.quality import silver_rejects as silver_rejects_op
 from strata.operators.versions import compact_versions
 from strata.plans import gold, silver
+from strata.plans.erase import ERASE_DELETED_CUSTOMERS_SQL, erase_customers
 from strata.functions.time import parse_instant
 from strata.plans.ingest import stamp, strip_prefix
 from strata.plans.pipeline import BRONZE_TABLES, GOLD, GOLD_TABLES, SILVER, SILVER_TABLES, bronze_inputs, \
@@ -120,19 +121,17 @@ def _given_bronze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the four silver tables from bronze; a rerun replaces them with the same counts."""
+    """Store the four silver tables from bronze."""
     lake = fresh_lake(spark)
     build_silver_tables(lake, _given_bronze(spark, tables_dir))
-    build_silver_tables(lake, _given_bronze(spark, tables_dir))
     return row_counts(lake, [(SILVER, t) for t in SILVER_TABLES], with_layer=False)
 
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the three gold tables from the stored silver tables; a rerun replaces them."""
+    """Store the three gold tables from the stored silver tables."""
     lake = fresh_lake(spark)
     build_silver_tables(lake, _given_bronze(spark, tables_dir))
     build_gold_tables(lake)
-    build_gold_tables(lake)
     return row_counts(lake, [(GOLD, t) for t in GOLD_TABLES], with_layer=False)
 
 
@@ -145,6 +144,16 @@ def _refreshed_lake(spark: SparkSession, tables_dir: str, current_only: bool = F
     return lake, counts
 
 
+def erase_deleted_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the names and emails of customers that the source has deleted from a built lake."""
+    lake, src = fresh_lake(spark), tables(spark, tables_dir)
+    stage_bronze(lake, src, BRONZE_TABLES)
+    build_silver_tables(lake, bronze_inputs(lake))
+    build_gold_tables(lake)
+    deleted = lake.read("bronze", "customers").join(src.read("src_customers"), "customer_id", "left_anti")
+    return erase_customers(lake, deleted)
+
+
 def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every bronze table once, then rebuild silver, then gold."""
     return _refreshed_lake(spark, tables_dir)[1]

@@ -26,6 +26,14 @@ from strata.session import configure, warehouse_dir
 LAYERS = ("bronze", "silver", "gold")
 
 
+# Tables that hold another version are named for their table, the kind of version and a tag: the
+# version that the current one replaced, or one that has yet to take the table's name.
+_EARLIER, _NEXT, _TAG = "_earlier_", "_next_", "[0-9a-f]{32}"
+
+
+NOTE = "strata."  # how the names of properties begin that tell of a table's rows
+
+
 class TableExistsError(RuntimeError):
     """Raised when a create-only write meets an existing table."""
 
@@ -130,7 +138,23 @@ class Lake:
     # ---- tables ------------------------------------------------------------
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(layer, table))
+        """Whether the table is there. One whose replacement was stopped just before it took the
+        name takes it now."""
+        if self.spark.catalog.tableExists(self.qualified(layer, table)):
+            return True
+        waiting = self._versions(layer, table, _NEXT) if self.namespace_exists(layer) else []
+        if waiting:
+            self._rename(layer, waiting[0], table)
+        return bool(waiting)
+
+    def _versions(self, layer: str, table: str, kind: str) -> list[str]:
+        """Tables that hold other versions of a table."""
+        shown = self.spark.sql(f"SHOW TABLES IN {_quote(self.catalog)}.{_quote(self.namespace(layer))}")
+        name = re.compile(re.escape(catalog_name(table)) + kind + _TAG)
+        return [table_name(r["tableName"]) for r in shown.where(~F.col("isTemporary")).collect() if name.fullmatch(r["tableName"])]
+
+    def _rename(self, layer: str, version: str, table: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, version)} RENAME TO {_quote(self.namespace(layer))}.{_quote(catalog_name(table))}")
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.table(self.qualified(layer, table))
@@ -188,10 +212,12 @@ class Lake:
         """Store a query result as a table and return the stored table.
 
         Without ``replace`` an existing table makes this fail and keeps its rows. With it
-        the rows are first written in full to a folder of their own and only then take the
-        table's name, so a failed write leaves the earlier table as it was. The folder
-        of a version that was itself a replacement stays after the next one, for
-        readers that still use it.
+        the rows are first written in full to a folder of their own, so a failed write leaves the
+        earlier table as it was. The table then moves to the new folder in one catalog update.
+        The version it had until then stays for readers that still use it, and goes with the
+        next replacement. A table that is partitioned, bucketed or stored at a given location, or
+        whose columns change, is instead dropped and its successor renamed; if the job stops in
+        between, ``exists`` completes that. The files at a given location are never removed.
         With ``partition_by``, rows are first range-partitioned on the partition
         columns (then ``cluster_by``), so each task writes a few neighbouring
         partitions instead of every task writing a file into every partition; a
@@ -213,25 +239,56 @@ class Lake:
         if not existing:
             writer.saveAsTable(self.qualified(layer, table))
             return self.read(layer, table)
-        version = f"{table}_{uuid.uuid4().hex}"
-        path = f"{self.namespace_location(layer)}/{catalog_name(version)}"
+        movable = not partition_by and not bucket_by and self._movable(layer, table, df.schema)
+        version = f"{table.lower()}{_EARLIER if movable else _NEXT}{uuid.uuid4().hex}"
+        if not movable:
+            writer = writer.option("path", f"{self.namespace_location(layer)}/{catalog_name(version)}")
         try:
-            writer.option("path", path).saveAsTable(self.qualified(layer, version))
+            writer.saveAsTable(self.qualified(layer, version))
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, version)}")
             raise
-        self.spark.sql(f"DROP TABLE {self.qualified(layer, table)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(layer, version)} RENAME TO "
-                       f"{_quote(self.namespace(layer))}.{_quote(catalog_name(table))}")
+        if movable:
+            self._swap(layer, table, version)
+        else:
+            self.spark.sql(f"DROP TABLE {self.qualified(layer, table)}")
+            self._rename(layer, version, table)
         self.refresh(layer, table)
         return self.read(layer, table)
 
+    def _movable(self, layer: str, table: str, schema: StructType) -> bool:
+        """Whether the catalog manages the table's files, all in one folder, and its columns are these."""
+        info = {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}").collect()}
+        columns = lambda fields: [(f.name, f.dataType) for f in fields]
+        return (info.get("Type") == "MANAGED" and "# Partition Information" not in info and "Num Buckets" not in info
+                and columns(self.read(layer, table).schema) == columns(schema))
+
+    def _swap(self, layer: str, table: str, version: str) -> None:
+        """Exchange the folders of a table and its new version, which then holds the earlier rows."""
+        older = [v for v in self._versions(layer, table, _EARLIER) if v != version]
+        before, after = self.location(layer, table), self.location(layer, version)
+        notes = [r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, table)}").collect() if r["key"].startswith(NOTE)]
+        if notes:  # they tell of the earlier rows
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} UNSET TBLPROPERTIES ({', '.join(map(_sql_string, notes))})")
+        self.set_location(layer, table, after)
+        self.set_location(layer, version, before)
+        for name in older:
+            # After a stop between the two moves, an earlier version can share the folder of another.
+            if self.location(layer, name) in (before, after):
+                self.set_location(layer, name, f"{self.namespace_location(layer)}/{catalog_name(name)}_empty")
+            self.spark.sql(f"DROP TABLE {self.qualified(layer, name)}")
+
     def replace(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None, bucket_by: tuple[int, str] | None = None) -> DataFrame:
         """Store a result in place of any earlier version of the table."""
         return self.create_as_select(df, layer, table, replace=True, partition_by=partition_by,
                                      cluster_by=cluster_by, bucket_by=bucket_by)
 
+    def drop_earlier(self, layer: str, table: str) -> None:
+        """Remove the version that the last replacement left for readers."""
+        for name in self._versions(layer, table, _EARLIER):
+            self.spark.sql(f"DROP TABLE {self.qualified(layer, name)}")
+
     def register(self, layer: str, table: str, path: str) -> DataFrame:
         """Make a table known again from its files, e.g. after a restart with a fresh
         catalog. The files are kept; partitions are recovered when there are any. The table gets
@@ -289,7 +346,7 @@ class Lake:
         self.spark.catalog.refreshTable(self.qualified(layer, table))
 
     def set_property(self, layer: str, table: str, key: str, value: str) -> None:
-        """Keep a short text with a table; it is lost when the table is replaced."""
+        """Keep a short text with a table. One whose name begins with ``strata.`` is lost when the table is replaced."""
         self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} SET TBLPROPERTIES ({_sql_string(key)} = {_sql_string(value)})")
 
     def get_property(self, layer: str, table: str, key: str) -> str:
@@ -307,7 +364,8 @@ class Lake:
     def list_tables(self, layer: str) -> DataFrame:
         """Stored tables of a layer as (namespace, table_name); temporary views excluded."""
         shown = self.spark.sql(f"SHOW TABLES IN {_quote(self.catalog)}.{_quote(self.namespace(layer))}")
-        names = [(layer, table_name(r["tableName"])) for r in shown.where(~F.col("isTemporary")).collect()]
+        version = re.compile(f".*({_EARLIER}|{_NEXT}){_TAG}")
+        names = [(layer, table_name(r["tableName"])) for r in shown.where(~F.col("isTemporary")).collect() if not version.fullmatch(r["tableName"])]
         return self.spark.createDataFrame(names, "namespace string, table_name string")
 
     def list_all_tables(self, layers: tuple[str, ...] = LAYERS) -> DataFrame:

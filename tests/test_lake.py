@@ -57,13 +57,74 @@ def test_failed_replace_keeps_the_earlier_rows(spark, partition_by):
     assert [r.table_name for r in lake.list_tables("gold").collect()] == ["report"]
 
 
+def data_files(root):
+    return [os.path.join(d, f) for d, _, files in os.walk(root.removeprefix("file:")) for f in files if f.endswith(".parquet")]
+
+
+def test_replacing_keeps_one_earlier_version(spark):
+    lake = Lake.isolated(spark)
+    for n in range(1, 11):
+        reader = lake.read("gold", "report") if n > 1 else None
+        lake.replace(spark.range(n).coalesce(1), "gold", "report")
+        assert lake.read("gold", "report").count() == n
+        if n > 1:
+            assert reader.count() == n - 1  # planned before the replacement
+        lake = Lake(spark, root=lake.root, prefix=lake.prefix)  # as the next day's run has it
+    assert len(data_files(lake.root)) == 2
+    assert [r.table_name for r in lake.list_tables("gold").collect()] == ["report"]
+
+
+def test_replacing_forgets_the_notes_of_a_table(spark):
+    lake = Lake.isolated(spark)
+    lake.replace(spark.range(1), "gold", "report")
+    lake.set_property("gold", "report", "strata.note", "of the first version")
+    lake.replace(spark.range(2), "gold", "report")
+    assert lake.get_property("gold", "report", "strata.note") == ""
+
+
+def test_stop_between_the_moves_of_a_replacement(spark, monkeypatch):
+    lake = Lake.isolated(spark)
+    for n in (1, 2):
+        lake.replace(spark.range(n), "gold", "report")
+    moved, move = [], Lake.set_location
+
+    def stop_after_first(self, *args):
+        if moved:
+            raise KeyboardInterrupt
+        moved.append(move(self, *args))
+
+    monkeypatch.setattr(Lake, "set_location", stop_after_first)
+    with pytest.raises(KeyboardInterrupt):
+        lake.replace(spark.range(3), "gold", "report")
+    monkeypatch.undo()
+    for n in (4, 5, 6):
+        assert lake.read("gold", "report").count() in (3, n - 1)
+        lake.replace(spark.range(n), "gold", "report")
+        assert lake.read("gold", "report").count() == n
+
+
+def test_stop_between_drop_and_rename_loses_no_table(spark, monkeypatch):
+    lake = Lake.isolated(spark)
+    lake.replace(spark.range(5), "gold", "report")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(Lake, "_rename", stop)
+    with pytest.raises(KeyboardInterrupt):
+        lake.replace(spark.range(7).withColumn("more", F.lit(1)), "gold", "report")
+    monkeypatch.undo()
+    assert lake.exists("gold", "report") and lake.read("gold", "report").count() == 7
+    assert not lake.exists("gold", "other")
+
+
 def test_table_names_are_quoted(spark):
     lake = Lake.isolated(spark)
-    assert not lake.exists("bronze", "order-items")
-    for name in ("2024", "order", "1e5"):
+    for name in ("2024", "order", "1e5", "order-items"):
         lake.create_empty("bronze", name, spark.range(1).schema)
         lake.append(spark.range(3), "bronze", name)
-        lake.replace(spark.range(4), "bronze", name)
+        for n in (6, 5, 4):
+            lake.replace(spark.range(n), "bronze", name)
         assert lake.exists("bronze", name) and lake.read("bronze", name).count() == 4
 
 

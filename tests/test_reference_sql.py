@@ -23,7 +23,7 @@ CASES = {
     lake_jobs: ["create_schema_if_missing", "create_table_if_missing", "append_table", "create_table_as_select",
                 "demo_table_setup", "write_partitioned", "table_scan", "silver_build", "gold_build",
                 "medallion_refresh", "medallion_refresh_current", "medallion_refresh_incremental", "show_catalogs", "show_schemas", "show_tables",
-                "catalog_browse", "bronze_compaction", "silver_rejects"],
+                "catalog_browse", "bronze_compaction", "silver_rejects", "erase_deleted_customers"],
     loads: ["first_full_load", "incremental_load", "incremental_load_by_change_column",
             "incremental_load_with_lookback", "resume_load_after_restart", "high_water_mark",
             "empty_batch_guard", "schema_ingest"],
