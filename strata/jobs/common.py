@@ -45,6 +45,12 @@ def stage_bronze(lake: Lake, src: ParquetSource, names: tuple[str, ...]) -> None
         lake.create_as_select(src.read(f"{BRONZE_PREFIX}{name}"), "bronze", name)
 
 
+def attach_bronze(lake: Lake, src: ParquetSource, names: tuple[str, ...]) -> None:
+    """Make the folder's bronze tables known to the lake where they lie; for jobs that only read them."""
+    for name in names:
+        lake.register("bronze", name, src.path(f"{BRONZE_PREFIX}{name}"))
+
+
 def scratch_path(spark: SparkSession, lake: Lake, name: str) -> str:
     """A folder for a job's own files inside its lake."""
     return f"{lake.root}/{unique_name(name + '_')}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import BRONZE_PREFIX, RUN_TS, SOURCE_PREFIX, SOURCE_SCHEMA_NAME, fresh_lake, read, \
+from strata.jobs.common import BRONZE_PREFIX, RUN_TS, SOURCE_PREFIX, SOURCE_SCHEMA_NAME, attach_bronze, fresh_lake, read, \
     scratch_path, stage_bronze, tables
 from strata.operators.quality import silver_rejects as silver_rejects_op
 from strata.operators.versions import compact_versions
@@ -110,7 +110,7 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read a stored lake table by its catalog-qualified name."""
     lake = fresh_lake(spark)
-    stage_bronze(lake, tables(spark, tables_dir), ("products",))
+    attach_bronze(lake, tables(spark, tables_dir), ("products",))
     return spark.sql(f"SELECT * FROM {lake.qualified('bronze', 'products')}")
 
 

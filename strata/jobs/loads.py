@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import BRONZE_PREFIX, LOOKBACK, RUN_TS, SOURCE_PREFIX, SOURCE_SCHEMA_NAME, fresh_lake, \
+from strata.jobs.common import BRONZE_PREFIX, LOOKBACK, RUN_TS, SOURCE_PREFIX, SOURCE_SCHEMA_NAME, attach_bronze, fresh_lake, \
     scratch_path, stage_bronze, tables
 from strata.plans.ingest import appended_rows, high_water_mark as high_water_mark_of, load_schema, load_table, \
     load_tables, range_counts, strip_prefix
@@ -66,7 +66,7 @@ def resume_load_after_restart(spark: SparkSession, tables_dir: str) -> DataFrame
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest load time of each bronze table; NULL for a missing one."""
     lake = fresh_lake(spark)
-    stage_bronze(lake, tables(spark, tables_dir), BRONZE_TABLES)
+    attach_bronze(lake, tables(spark, tables_dir), BRONZE_TABLES)
     names = list(BRONZE_TABLES) + ["returns"]
     rows = [(name, high_water_mark_of(lake, name)) for name in names]
     return spark.createDataFrame(rows, "table_name string, watermark timestamp")

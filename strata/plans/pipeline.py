@@ -75,7 +75,7 @@ def row_counts(lake: Lake, tables: list[tuple[str, str]], with_layer: bool = Tru
 
 
 def refresh(source: Source, lake: Lake, schema: str, *, run_ts: dt.datetime | str | None = None,
-            current_only: bool = False, incremental: bool = False,
+            current_only: bool = False, incremental: bool = False, ranges: int | None = None,
             target_name: Callable[[str], str] = lambda n: n) -> DataFrame:
     """One load of every bronze table, then silver, then gold.
 
@@ -83,11 +83,12 @@ def refresh(source: Source, lake: Lake, schema: str, *, run_ts: dt.datetime | st
     each key while bronze keeps every row. With ``incremental`` (every-version
     silver only) stored silver tables receive just the rows that bronze rows
     loaded since their last refresh add; they are rebuilt in full when they are
-    missing, were built with ``current_only`` or were left by a stopped refresh. Returns (layer, table_name, row_count) for the eleven tables.
+    missing, were built with ``current_only`` or were left by a stopped refresh. ``ranges``
+    splits first loads by key. Returns (layer, table_name, row_count) for the eleven tables.
     """
     run_ts = parse_instant(run_ts) if run_ts is not None else now_utc()
     lake.create_layers()
-    load_schema(source, lake, schema, run_ts=run_ts, target_name=target_name).collect()
+    load_schema(source, lake, schema, run_ts=run_ts, target_name=target_name, ranges=ranges).collect()
     if not (incremental and not current_only and apply_new_bronze(lake, bronze_inputs(lake))):
         build_silver_tables(lake, bronze_inputs(lake, current_only), current_only)
     build_gold_tables(lake)

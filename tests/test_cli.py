@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 
-from strata.__main__ import main
+from strata.__main__ import _parser, _source, main
 from strata.sinks.lake import Lake
 from tests.conftest import data_dir
 
@@ -22,3 +22,13 @@ def test_refresh_and_load(spark, tmp_path, capsys):
     assert main(["load", "--source", str(source), "--lake", lake_root, "--prefix", "cli_",
                  "--table", "src_orders", "--run-ts", "2025-07-02 02:00:00"]) == 0
     assert "bronze.orders" in capsys.readouterr().out
+
+
+def test_database_source(spark, monkeypatch):
+    """The address and credentials are made up for the test; no database is contacted."""
+    monkeypatch.setenv("SOURCE_USER", "reader")
+    monkeypatch.setenv("SOURCE_PASSWORD", "not-a-real-secret")
+    args = _parser().parse_args(["refresh", "--source", "jdbc:postgresql://db.example/shop", "--schema", "public", "--lake", "/lake"])
+    source = _source(spark, args)
+    assert (source.url, source.schema) == ("jdbc:postgresql://db.example/shop", "public")
+    assert source.properties == {"user": "reader", "password": "not-a-real-secret"} and args.ranges == 8
