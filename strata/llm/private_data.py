@@ -93,24 +93,38 @@ def _confirmed(kind: str, value: Column) -> Column:
     return mod97_valid(value) if kind == "iban" else F.lit(True)
 
 
+BLOCK = 500  # matches whose spans are gathered at once; appending one by one to a long list would take quadratic time
+NEAR = 40  # characters before a span that are searched for context words
+
+
 def _spans(text: Column, rank: int, kind: Kind, threshold: float) -> Column:
-    """Spans of one kind. The texts between matches give the places of the matches."""
+    """Spans of one kind. The texts between matches give the places of the matches, and their ends the context."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
-    between = F.transform(F.split(text, kind.pattern, -1), F.length)
-    pairs = F.filter(F.arrays_zip(between.alias("gap"), found.alias("value")), lambda x: x["value"].isNotNull())
+    matches = F.filter(F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), found.alias("value")), lambda x: x["value"].isNotNull())
 
     def place(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
+        before = F.right(F.concat(state["before"], x["gap"]), F.lit(NEAR))
+        begin = state["at"] + F.length(x["gap"])
         end = begin + F.length(x["value"])
-        near = F.lower(F.substring(text, F.greatest(begin - 39, F.lit(1)), F.least(begin, F.lit(40))))
-        score = F.lit(kind.score) + (F.when(near.rlike(kind.context), 0.1 if kind.base else 0.4).otherwise(0.0) if kind.context else 0)
+        score = F.lit(kind.score) + (F.when(F.lower(before).rlike(kind.context), 0.1 if kind.base else 0.4).otherwise(0.0) if kind.context else 0)
         span = F.struct(begin.alias("begin"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
                         F.least(score, F.lit(1.0)).cast("double").alias("score"))
         keep = _confirmed(kind.name, x["value"]) if kind.base else _confirmed(kind.name, x["value"]) & (score >= threshold)
-        return F.struct((begin + kind.head if kind.head else end).alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        taken = F.substring(x["value"], 1, kind.head) if kind.head else x["value"]
+        return F.struct((begin + F.length(taken)).alias("at"), F.right(F.concat(before, taken), F.lit(NEAR)).alias("before"),
+                        F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+
+    def gathered(held: Column) -> Column:
+        def block(state: Column, i: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), state["before"].alias("before"), F.array().cast(SPAN).alias("spans"))
+            done = F.aggregate(F.slice(held, i * BLOCK + 1, F.lit(BLOCK)), start, place)
+            return F.transform(F.array(done), lambda d: F.struct(
+                d["at"].alias("at"), d["before"].alias("before"), F.concat(state["spans"], F.array(d["spans"])).alias("spans")))[0]
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.size(held) / BLOCK).cast("int")), start, block, lambda s: F.flatten(s["spans"]))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    placed = F.aggregate(pairs, start, place, lambda s: s["spans"])
+    placed = F.transform(F.array(matches), gathered)[0]  # a list of one, so that the matches are found once
     possible = F.contains(text, F.lit(kind.hint)) if kind.hint else text.rlike(kind.pattern)
     return F.when(possible, placed).otherwise(F.array().cast(SPAN))
 

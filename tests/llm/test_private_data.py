@@ -54,6 +54,14 @@ def test_very_long_runs_take_linear_time(spark):
     assert [len(r.private_spans) for r in got] == [r.want for r in got]
 
 
+def test_text_with_very_many_addresses(spark):
+    """Addresses made up for the test."""
+    text = " ".join(f"u{i}@example.org, 10.0.{i % 250}.1;" for i in range(20_000)) + " SSN 123-45-6789, 223-45-6789"
+    spans = find_private_data(spark.createDataFrame([(text,)], "text string")).first().private_spans
+    assert [text[s.begin : s.end] for s in spans[-2:]] == ["123-45-6789", "223-45-6789"]
+    assert [(s.begin, s.rank, s.end, s.kind) for s in spans[:-2]] == brute_force(text)
+
+
 def test_checksums_and_context(spark):
     """The account number is the public example of its format; the others are made up."""
     rows = [("pay to GB82 WEST 1234 5698 7654 32 now", ["iban"]), ("pay to GB83 WEST 1234 5698 7654 32 now", []),
