@@ -275,9 +275,10 @@ def _count_links(sets: DataFrame, like: Likeness) -> DataFrame:
     return by_kind.unionByName(compared).groupBy("set_id").agg(F.sum("links").alias("links"))
 
 
-def join_near_documents(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
+def join_near_documents(documents: DataFrame, like: Likeness = Likeness(), count_links: bool = True) -> DataFrame:
     """Each document with its ``n_shingles``, ``component_id``, the smallest ``doc_id`` that
-    links reach from it (itself without links), and ``n_links``, the documents it is linked with directly.
+    links reach from it (itself without links), and ``n_links``, the documents it is linked with directly
+    (left out without ``count_links``).
 
     Words end at white space and A-Z count as lower case. Documents without words, null
     included, have no shingles and link with nothing. Every row counts: rows that repeat
@@ -314,11 +315,13 @@ def join_near_documents(documents: DataFrame, like: Likeness = Likeness()) -> Da
     apart = _cells_apart(weighed.join(found, "set_id", "left").withColumn("joined", F.coalesce("joined", "set_id")))
     outer = by_cell(again.join(apart, "set_id").select(compared)).mapInArrow(_link(like), links)
     joined = components(inner.unionByName(outer)).withColumnRenamed("node", "set_id")
-    links_of = _count_links(again.select("set_id", "n_shingles", "shingles").join(joined, "set_id").join(sets.select("set_id", "copies"), "set_id"), like)
     groups = (sets.select("set_id", "doc_id", "copies").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    answers = stored(groups.join(least, "component").join(links_of, "set_id", "left")
-                     .select("set_id", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    return (described.select("doc_id", "n_shingles", "set_id").join(answers, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+    answers = groups.join(least, "component").select("set_id", "component_id", "copies")
+    facts = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        linked = again.select("set_id", "n_shingles", "shingles").join(joined, "set_id").join(sets.select("set_id", "copies"), "set_id")
+        answers = (answers.join(_count_links(linked, like), "set_id", "left")
+                   .select("set_id", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+        facts.append(F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    return described.select("doc_id", "n_shingles", "set_id").join(stored(answers), "set_id", "left").select(facts)
