@@ -57,3 +57,11 @@ def test_no_training_text(spark):
     got = score(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), train(empty)).collect()
     assert [r.n_tokens for r in got] == [3, 1] and all(r.n_known == 0 and r.score == 0 for r in got)
     assert score(empty, train(empty)).count() == 0
+
+
+def test_tells_very_many_words_apart(spark):
+    words = 300_000  # all of them begin a text
+    texts = spark.range(words).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    model = train(texts)
+    assert (model.vocabulary, model.tokens) == (words + 1, 2 * words)
+    assert score(texts, model).where("n_known <> 2").count() == 0
