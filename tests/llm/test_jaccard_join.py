@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +90,16 @@ def test_intersections_from_differences():
 
 def test_no_documents(spark):
     assert join_near_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_frequent_shingle_joins_no_unlike_sets():
+    draw = np.random.default_rng(3)
+    sets = [np.append(np.uint64(7), draw.integers(1 << 20, (1 << 64) - 1, 299, np.uint64)) for _ in range(300)]
+    near = sets[0].copy()
+    near[-20:] += np.uint64(1)
+    sets = [np.sort(x) for x in (*sets, near)]
+    n = len(sets)
+    signs = jaccard_join._signatures(np.concatenate(sets), np.arange(n + 1) * 300).reshape(n, -1)
+    cell = pa.RecordBatch.from_pydict({"set_id": np.arange(n), "n_shingles": np.full(n, 300), "place": np.zeros(n, np.int64), "signs": pa.array(list(signs)),
+                                       "cell": np.zeros(n, np.int64), "side": pa.nulls(n, pa.bool_())})
+    assert [e for batch in jaccard_join._propose(jaccard_join.Likeness())([cell]) for e in batch.to_pylist()] == [{"a": n - 1, "b": 0}]
